@@ -37,10 +37,8 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
+    if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wattframe-tests-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="wattframe-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
     yield session

@@ -177,6 +177,19 @@ def importances_by_source(model: PipelineModel, scored: DataFrame) -> list[tuple
     return [(s, totals[s]) for s in sources]
 
 
+ROWS_PER_PARTITION = 250_000
+
+
+def right_sized(rows: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Repartitions model rows to about ``rows_per_partition`` rows per partition.
+
+    Tree learners run one Spark job per tree level; many tiny partitions turn each into
+    scheduling overhead, too few starve the cluster. The row count is one cheap pass.
+    """
+    n = rows.count()
+    return rows.repartition(max(1, -(-n // rows_per_partition)))
+
+
 def ensure_checkpoint_dir(spark: SparkSession, root: str) -> None:
     """Points the SparkContext checkpoint folder at the session's shared folder if unset."""
     if not spark.sparkContext.getCheckpointDir():

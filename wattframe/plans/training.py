@@ -44,7 +44,8 @@ def split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     """(train, test) model rows split by date; the rows are checkpointed to the shared
     folder first, so iterative fits read them instead of re-running the joins."""
     ML.ensure_checkpoint_dir(spark, checkpoint_root(spark))
-    rows = ML.usable_rows(exclude_outlier_buildings(spark, data_dir)).checkpoint(eager=True)
+    rows = ML.usable_rows(exclude_outlier_buildings(spark, data_dir))
+    rows = ML.right_sized(rows).checkpoint(eager=True)
     cut = date_cutoff(rows).first()["cutoff"]
     return rows.filter(F.col("date") <= F.lit(cut)), rows.filter(F.col("date") > F.lit(cut))
 

@@ -65,5 +65,3 @@ HOURS_PER_BATCH = 6
 WEATHER_WATERMARK = "24 hours"
 FORECAST_WATERMARK = "48 hours"
 
-# Largest dimension table (rows) that jobs broadcast; larger ones are shuffle-joined.
-BROADCAST_MAX_ROWS = 500_000

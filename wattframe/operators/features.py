@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from wattframe.config import LEARNING_COLUMNS, OUTLIER_SITE, OUTLIER_THRESHOLD
 from wattframe.functions.time_blocks import weekend_flag
-from wattframe.operators.joins import broadcast_if_bounded
 
 
 def learning_table(meter_blocks: DataFrame, dimension: DataFrame, blocks: DataFrame) -> DataFrame:
     """One row per (building, date, block) with a meter block, a register row and site weather.
 
-    The join starts from the meter blocks. The register is broadcast behind a size check;
-    the weather blocks are left to the planner, which broadcasts them while small and
-    shuffle-joins on (site, date, block) otherwise, splitting skewed keys at run time.
+    The join starts from the meter blocks. Both the register and the weather blocks are
+    left to the planner, which broadcasts a side while its measured size is under the
+    broadcast threshold and otherwise shuffle-joins on the key, splitting skewed
+    partitions at run time.
     """
-    dim = broadcast_if_bounded(dimension.drop("row_id"))
+    dim = dimension.drop("row_id")
     joined = meter_blocks.join(dim, "building_id", "inner").join(blocks, ["site_id", "date", "hour_block"], "inner")
     return joined.withColumn("is_weekend", weekend_flag("date")).select(*LEARNING_COLUMNS)
 
@@ -38,11 +38,11 @@ def outlier_buildings(table: DataFrame, site: str = OUTLIER_SITE, threshold: flo
 
 
 def exclude_buildings(table: DataFrame, building_ids: DataFrame) -> DataFrame:
-    """Drops rows of the listed buildings (exact text match) with a broadcast anti-join.
+    """Drops rows of the listed buildings (exact text match) with an anti-join.
 
-    The list is bounded by a size check; a null id in the list matches nothing.
+    The planner broadcasts the list while it is small; a null id in the list matches nothing.
     """
-    ids = broadcast_if_bounded(building_ids.select("building_id").distinct())
+    ids = building_ids.select("building_id").distinct()
     return table.join(ids, "building_id", "left_anti").select(*table.columns)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattframe.config import BLOCK_MEASURES, RETENTION_DAYS, WEATHER_MEASURES
 from wattframe.functions.keys import block_record_key
 from wattframe.functions.time_blocks import block_start, hour_block, plus_block
+from wattframe.operators.joins import one_row, with_one_row
 
 ARRIVAL = ("message_ts", "partition", "offset")
 
@@ -44,14 +45,13 @@ def newest_version(df: DataFrame, key: list[str], version: str = "event_time") -
 def within_retention(df: DataFrame, days: int = RETENTION_DAYS, date_col: str = "date") -> DataFrame:
     """Rows dated within ``days`` days of the latest date of the whole feed.
 
-    The latest date is a single aggregate value, applied as a literal filter.
+    The latest date is a one-row aggregate broadcast to every row.
     """
     if days < 1:
         raise ValueError("retention_days must be at least 1")
-    latest = df.agg(F.max(date_col).alias("d")).first()["d"]
-    if latest is None:
-        return df.limit(0)
-    return df.filter(F.col(date_col) >= F.date_sub(F.lit(latest), days - 1))
+    latest = one_row(df.agg(F.max(date_col).alias("_latest")))
+    kept = with_one_row(df, latest).filter(F.col(date_col) >= F.date_sub(F.col("_latest"), days - 1))
+    return kept.select(*df.columns)
 
 
 def building_daily(records: DataFrame) -> DataFrame:

@@ -1,19 +1,31 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join helpers.
+
+Join strategy is left to Spark wherever a side's size depends on the data: the planner
+broadcasts a side whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold``
+and adaptive execution re-plans from the real shuffle sizes
+(``spark.sql.adaptive.autoBroadcastJoinThreshold``), falling back to a sort-merge or
+shuffled-hash join beyond it and splitting skewed partitions. An explicit broadcast is
+used only for sides whose row count is bounded by construction, such as a one-row
+aggregate or a top-k list.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattframe.config import BROADCAST_MAX_ROWS
+_ONE = "_one_row"
+
+
+def one_row(aggregate: DataFrame) -> DataFrame:
+    """Marks a global aggregate (exactly one row) for joining onto every row."""
+    return aggregate.withColumn(_ONE, F.lit(1))
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a side proven to hold at most ``max_rows`` rows.
+def with_one_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """Adds the columns of a one-row frame from :func:`one_row` to every row of ``df``.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however large the
-    side is. Beyond the bound the side is returned as is and Spark plans a shuffle join
-    (which adaptive execution may still turn into a broadcast from runtime sizes).
+    An equi-join on a constant key with the single row broadcast: a hash lookup per row,
+    no shuffle of ``df``.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return df.withColumn(_ONE, F.lit(1)).join(F.broadcast(row), _ONE, "inner").drop(_ONE)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattframe.functions.time_blocks import with_calendar
-from wattframe.operators.joins import broadcast_if_bounded
 
 
 def meter_hour_blocks(readings: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def site_daily_actual(readings: DataFrame, dimension: DataFrame) -> DataFrame:
         .groupBy("building_id", "date")
         .agg(F.sum("value").alias("_energy"))
     )
-    sites = broadcast_if_bounded(dimension.select("building_id", "site_id"))
+    sites = dimension.select("building_id", "site_id")
     return (
         per_building.join(sites, "building_id", "inner")
         .groupBy("site_id", "date")

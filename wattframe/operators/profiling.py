@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattframe.config import BLOCK_MEASURES, BUILDING_NUMERICS
-from wattframe.operators.joins import broadcast_if_bounded
 from wattframe.operators.quantiles import exact_quantiles
 
 CORRELATION_COLUMNS = (*BUILDING_NUMERICS, *BLOCK_MEASURES, "season_peak", "energy_6h", "log_energy_6h")
@@ -79,7 +78,7 @@ def energy_by_temperature_bin(rows: DataFrame) -> DataFrame:
 
     Quartiles are exact; whiskers are the most extreme energies within 1.5 IQR of the
     quartiles, and ``outliers`` counts rows beyond them. The per-group quartiles are a
-    small table joined back behind a size check for the whisker pass.
+    small table joined back for the whisker pass (broadcast by the planner while small).
     """
     base = rows.filter(F.col("energy_6h").isNotNull() & F.col("avg_air_temperature_6h").isNotNull()).select(
         (F.floor(F.col("avg_air_temperature_6h") / 10) * 10).cast("int").alias("temp_bin"),
@@ -92,7 +91,7 @@ def energy_by_temperature_bin(rows: DataFrame) -> DataFrame:
     q = q.withColumn("_lo", F.col("q1") - 1.5 * F.col("_iqr")).withColumn("_hi", F.col("q3") + 1.5 * F.col("_iqr"))
     e = F.col("energy_6h")
     stats = (
-        base.join(broadcast_if_bounded(q), keys, "inner")
+        base.join(q, keys, "inner")
         .groupBy(*keys, "q1", "median", "q3")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -107,32 +106,42 @@ def energy_by_temperature_bin(rows: DataFrame) -> DataFrame:
 def correlations(table: DataFrame, columns: tuple[str, ...] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered column pair over rows where both are present.
 
-    Each unordered pair is computed once in a single pass (co-moments over pairwise
-    complete rows) and emitted in both orders, so the matrix is exactly symmetric. Null
-    when fewer than two rows qualify or either side is constant on them.
+    Each row is unfolded into one (pair, a, b) record per unordered pair with both values
+    present, and three small aggregates per pair (co-moment and the two variances) run
+    with map-side combining; the reduce side sees one partial row per pair and input
+    partition. Each pair is emitted in both orders, so the matrix is exactly symmetric.
+    Null when fewer than two rows qualify or either side is constant on them.
     """
     df = table.withColumn("log_energy_6h", F.log1p("energy_6h"))
-    aggs = []
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    for k, (i, j) in enumerate(pairs):
-        a, b = F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")
-        both = a.isNotNull() & b.isNotNull()
-        a2, b2 = F.when(both, a), F.when(both, b)
-        aggs += [
-            F.covar_samp(a2, b2).alias(f"_c{k}"),
-            F.var_samp(a2).alias(f"_va{k}"),
-            F.var_samp(b2).alias(f"_vb{k}"),
-        ]
-    wide = df.agg(*aggs)
-    out = []
-    for k, (i, j) in enumerate(pairs):
-        denom = F.sqrt(F.col(f"_va{k}") * F.col(f"_vb{k}"))
-        r = F.try_divide(F.col(f"_c{k}"), F.when(denom > 0, denom))
-        r = F.when(r > 1, F.lit(1.0)).when(r < -1, F.lit(-1.0)).otherwise(r)
-        out.append(F.struct(F.lit(columns[i]).alias("col_a"), F.lit(columns[j]).alias("col_b"), r.alias("corr")))
-        if i != j:
-            out.append(F.struct(F.lit(columns[j]).alias("col_a"), F.lit(columns[i]).alias("col_b"), r.alias("corr")))
-    return wide.select(F.explode(F.array(*out)).alias("_r")).select("_r.*")
+    unfolded = df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(k).alias("pair"),
+                        F.col(columns[i]).cast("double").alias("a"),
+                        F.col(columns[j]).cast("double").alias("b"),
+                    )
+                    for k, (i, j) in enumerate(pairs)
+                ]
+            )
+        ).alias("_p")
+    ).select("_p.*")
+    moments = (
+        unfolded.filter(F.col("a").isNotNull() & F.col("b").isNotNull())
+        .groupBy("pair")
+        .agg(F.covar_samp("a", "b").alias("c"), F.var_samp("a").alias("va"), F.var_samp("b").alias("vb"))
+    )
+    names = table.sparkSession.createDataFrame(
+        [(k, columns[i], columns[j]) for k, (i, j) in enumerate(pairs)]
+        + [(k, columns[j], columns[i]) for k, (i, j) in enumerate(pairs) if i != j],
+        "pair int, col_a string, col_b string",
+    )
+    denom = F.sqrt(F.col("va") * F.col("vb"))
+    r = F.try_divide(F.col("c"), F.when(denom > 0, denom))
+    r = F.when(r > 1, F.lit(1.0)).when(r < -1, F.lit(-1.0)).otherwise(r)
+    return names.join(F.broadcast(moments), "pair", "left").select("col_a", "col_b", r.alias("corr"))
 
 
 def monthly_profile(table: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattframe.operators.joins import broadcast_if_bounded
 
 ACCURACY = 100_000
 # Groups smaller than this take their whole value range as the bracket; in larger groups
@@ -72,7 +71,7 @@ def exact_quantiles(
         (F.lit(1.0) + (F.col("_n") - 1) * F.col("_b.q")).alias("_h"),
     )
     per_q = per_q.withColumn("_r_lo", F.floor("_h").cast("long")).withColumn("_r_hi", F.ceil("_h").cast("long"))
-    keyed = broadcast_if_bounded(per_q.filter(F.col("_n") > 0))
+    keyed = per_q.filter(F.col("_n") > 0)
     joined = vals.filter(F.col("_v").isNotNull()).join(keyed, group_cols, "inner")
     below = joined.groupBy(*group_cols, "_qi").agg(F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("_below"))
     inside = (

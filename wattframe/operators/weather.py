@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattframe.config import BLOCK_MEASURES, WEATHER_MEASURES
 from wattframe.functions.time_blocks import hour_block
-from wattframe.operators.joins import broadcast_if_bounded
+from wattframe.operators.joins import one_row, with_one_row
 
 WEATHER_COLUMNS = ("site_id", "timestamp", *WEATHER_MEASURES)
 
@@ -27,23 +27,24 @@ def impute_weather(weather: DataFrame, decimals: int = 2) -> DataFrame:
     way whatever order the partial sums arrive in.
 
     Plan: the site-day mean is a window over (site, date), at most 24 hours per group; the
-    site means are an aggregate joined back with a size check; the global means are one
-    aggregate row read back as literals.
+    site means are an aggregate joined back on the site (broadcast while small, decided by
+    the planner from its size); the global means are a one-row aggregate broadcast to
+    every row.
     """
     rows = weather.filter(F.col("timestamp").isNotNull()).select(*WEATHER_COLUMNS).distinct()
     rows = rows.withColumn("_date", F.to_date("timestamp"))
     exact = {m: F.col(m).cast(EXACT) for m in WEATHER_MEASURES}
     site_means = rows.groupBy("site_id").agg(*[F.avg(exact[m]).alias(f"_site_{m}") for m in WEATHER_MEASURES])
-    overall = rows.agg(*[F.avg(exact[m]).alias(m) for m in WEATHER_MEASURES]).first()
+    overall = one_row(rows.agg(*[F.avg(exact[m]).alias(f"_all_{m}") for m in WEATHER_MEASURES]))
     day = Window.partitionBy("site_id", "_date")
-    filled = rows.join(broadcast_if_bounded(site_means), "site_id", "left")
+    filled = with_one_row(rows.join(site_means, "site_id", "left"), overall)
     out = []
     for m in WEATHER_MEASURES:
         value = F.coalesce(
             exact[m],
             F.avg(exact[m]).over(day),
             F.col(f"_site_{m}"),
-            F.lit(overall[m]).cast(MEAN),
+            F.col(f"_all_{m}"),
         )
         out.append(F.round(value, decimals).cast("double").alias(m))
     return filled.select("site_id", "timestamp", *out)
@@ -94,11 +95,11 @@ def peak_months(extremes: DataFrame) -> DataFrame:
 def flag_seasons(imputed: DataFrame, peaks: DataFrame) -> DataFrame:
     """Adds ``month`` and ``season_peak`` (1 in a peak month of the site, else 0).
 
-    The peak table holds at most six rows per site; it is broadcast behind a size check.
+    The peak table holds at most six rows per site; the planner broadcasts it while small.
     """
     with_month = imputed.withColumn("month", F.month("timestamp"))
     return (
-        with_month.join(broadcast_if_bounded(peaks), ["site_id", "month"], "left")
+        with_month.join(peaks, ["site_id", "month"], "left")
         .withColumn("season_peak", F.coalesce(F.col("season_peak"), F.lit(0)).cast("int"))
         .select(*WEATHER_COLUMNS, "month", "season_peak")
     )

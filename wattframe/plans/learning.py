@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +17,17 @@ from wattframe.sources.tables import read_buildings, read_meters, read_weather
 
 def training_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per building, date and block: metered energy, building attributes and
-    imputed, season-flagged site weather (all three joins inner)."""
+    imputed, season-flagged site weather (all three joins inner).
+
+    The table is kept (memory, spilling to disk) for the exploration and training jobs
+    that follow: Spark matches the identical plan of a later call to the stored data, so
+    the joins run once per data folder and session. Lost blocks are recomputed from
+    lineage.
+    """
     blocks = W.weather_blocks(W.season_flagged_weather(read_weather(spark, data_dir)), min_hours=1)
     dim = B.building_dimension(read_buildings(spark, data_dir))
-    return FE.learning_table(M.meter_block_energy(read_meters(spark, data_dir)), dim, blocks)
+    table = FE.learning_table(M.meter_block_energy(read_meters(spark, data_dir)), dim, blocks)
+    return table.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def outlier_buildings(

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wattframe.functions.time_blocks import block_end, block_start
 from wattframe.operators import buildings as B
 from wattframe.operators import meters as M
-from wattframe.operators.joins import broadcast_if_bounded
 from wattframe.operators.rollups import site_day_rollup
 from wattframe.sources.tables import read_buildings, read_meters
 
@@ -52,7 +51,7 @@ def site_daily_metered_completeness(spark: SparkSession, data_dir: str) -> DataF
     """
     buildings = read_buildings(spark, data_dir)
     blocks = M.meter_block_energy(read_meters(spark, data_dir))
-    sites = broadcast_if_bounded(B.building_sites(buildings))
+    sites = B.building_sites(buildings)
     site_blocks = (
         blocks.join(sites, "building_id", "inner")
         .withColumn("wdw_start", block_start("date", "hour_block"))

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattframe.config import WEATHER_MEASURES
-from wattframe.operators.joins import broadcast_if_bounded
 from wattframe.schemas import TOPIC_SCHEMA
 from wattframe.session import use_utc
 from wattframe.sources.tables import stream_source_path
@@ -113,7 +112,7 @@ def weather_replay_records(
         F.floor((F.row_number().over(Window.orderBy("timestamp")) - 1) / F.lit(hours_per_batch)).cast("long"),
     )
     send = F.unix_timestamp(F.current_timestamp()) + F.floor(F.col("batch") * F.lit(pause_seconds)).cast("long")
-    return weather.join(broadcast_if_bounded(ranked), "timestamp", "inner").select(
+    return weather.join(ranked, "timestamp", "inner").select(
         F.concat(F.lit("site-"), F.col("site_id")).alias("key"),
         site_partition("site_id", partition_count).alias("partition"),
         "batch",

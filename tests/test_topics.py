@@ -49,3 +49,7 @@ def test_encoded_blocks_parse_back_to_the_blocks(spark, small):
         assert body["avg_air_temperature_6h"] == row["avg_air_temperature_6h"]
         assert body["weather_rows_in_block"] == row["weather_rows_in_block"]
         assert body["event_time"].endswith("Z") and "." in body["event_time"]
+
+
+def test_first_forecasts_match_reference_sql(spark, small):
+    assert_same_rows(topics.first_forecasts(spark, small), duck(small, reference_sql("first_forecasts")))

@@ -144,8 +144,8 @@ def weather_message_values(records: DataFrame) -> DataFrame:
     return records.select("key", body.alias("value"), "partition", "batch", "timestamp")
 
 
-def publish_weather_records(records: DataFrame, topic_path: str, partitions: int = 16) -> int:
-    """Publishes replay records to a topic folder in batch order; returns the record count.
+def publish_weather_records(records: DataFrame, topic_path: str, partitions: int = 16) -> None:
+    """Publishes replay records to a topic folder in batch order.
 
     Records are clustered by topic partition and sorted by (batch, observation hour), so
     offsets rise with batch inside every partition. An empty input writes nothing.
@@ -154,4 +154,3 @@ def publish_weather_records(records: DataFrame, topic_path: str, partitions: int
     rows = rows.select("key", "value", "partition")
     spec = TopicSpec("weather", path=topic_path, partitions=partitions)
     write_topic_batch(rows, spec)
-    return records.sparkSession.read.parquet(topic_path).count()

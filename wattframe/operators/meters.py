@@ -18,15 +18,13 @@ def meter_hour_blocks(readings: DataFrame) -> DataFrame:
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """Readings with a timestamp, each ``row_id`` once.
 
-    Rows that share a ``row_id`` are identical copies, so de-duplicating on the id alone is
-    exact. The id is an opaque uniform hash, so the shuffle is even; repeated copies are
-    merged map-side by the partial aggregate before they are sent.
+    Rows that share a ``row_id`` are identical copies, so a distinct over the four columns
+    a rollup needs is the same as keeping each id once. A distinct has no aggregate
+    buffers, so Spark runs it as a hash aggregate (a ``first()`` per id over text columns
+    would fall back to sorting every reading); the uniform ``row_id`` spreads the shuffle
+    evenly, and repeated copies are merged map-side before they are sent.
     """
-    return (
-        readings.filter(F.col("ts").isNotNull())
-        .select("building_id", "ts", "value", "row_id")
-        .dropDuplicates(["row_id"])
-    )
+    return readings.filter(F.col("ts").isNotNull()).select("building_id", "ts", "value", "row_id").distinct()
 
 
 def meter_block_energy(readings: DataFrame) -> DataFrame:

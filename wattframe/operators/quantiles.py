@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-ACCURACY = 100_000
+ACCURACY = 10_000
 # Groups smaller than this take their whole value range as the bracket; in larger groups
 # two ranks are below 2 / SMALL_GROUP of the group, which the bracket margin covers.
 SMALL_GROUP = 1_000_000

@@ -120,9 +120,12 @@ def weather_blocks(hourly: DataFrame, min_hours: int = 1) -> DataFrame:
     when every hour of a block carries the same flag.
     """
     tagged = hourly.withColumn("date", F.to_date("timestamp")).withColumn("hour_block", hour_block("timestamp"))
-    agg = tagged.groupBy("site_id", "date", "hour_block").agg(
+    aggs = [
         *[F.avg(m).alias(a) for m, a in zip(WEATHER_MEASURES, BLOCK_MEASURES)],
         F.max(F.col("season_peak").cast("double")).alias("season_peak"),
-        F.count_distinct("timestamp").alias("_hours"),
-    )
+    ]
+    if min_hours <= 1:
+        # Every group has a row; no distinct count (and its extra shuffle) is needed.
+        return tagged.groupBy("site_id", "date", "hour_block").agg(*aggs)
+    agg = tagged.groupBy("site_id", "date", "hour_block").agg(*aggs, F.count_distinct("timestamp").alias("_hours"))
     return agg.filter(F.col("_hours") >= min_hours).drop("_hours")

@@ -146,3 +146,51 @@ SITE_DAY_COLUMNS = (
     "is_complete_day",
     "record_key",
 )
+
+# Bodies of the three feeds published by the live jobs, for reading them back.
+WEATHER_BLOCK_SCHEMA = T.StructType(
+    [
+        T.StructField("site_id", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("hour_block", T.StringType()),
+        *[T.StructField(c, T.DoubleType()) for c in WEATHER_BLOCK_COLUMNS[3:9]],
+        T.StructField("season_peak", T.DoubleType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("weather_rows_in_block", T.LongType()),
+    ]
+)
+
+PREDICTION_SCHEMA = T.StructType(
+    [
+        T.StructField("record_key", T.StringType()),
+        T.StructField("hour_block", T.StringType()),
+        T.StructField("prediction", T.DoubleType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("site_id", T.StringType()),
+        T.StructField("building_id", T.StringType()),
+        T.StructField("wdw_start", T.TimestampType()),
+        T.StructField("wdw_end", T.TimestampType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("weather_rows_in_block", T.LongType()),
+    ]
+)
+
+SITE_DAY_SCHEMA = T.StructType(
+    [
+        T.StructField("site_id", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("daily_consumption_site", T.DoubleType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("wdw_start", T.TimestampType()),
+        T.StructField("wdw_end", T.TimestampType()),
+        T.StructField("building_block_count", T.LongType()),
+        T.StructField("hour_block_count", T.LongType()),
+        T.StructField("observed_hour_blocks", T.ArrayType(T.StringType())),
+        T.StructField("missing_hour_blocks", T.ArrayType(T.StringType())),
+        T.StructField("has_all_hour_blocks", T.BooleanType()),
+        T.StructField("site_building_count", T.LongType()),
+        T.StructField("expected_block_count", T.LongType()),
+        T.StructField("is_complete_day", T.BooleanType()),
+        T.StructField("record_key", T.StringType()),
+    ]
+)

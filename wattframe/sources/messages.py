@@ -137,3 +137,14 @@ def encode_records(df: DataFrame, key: Column, value_columns: list[str]) -> Data
         key.cast("string").alias("key"),
         F.to_json(F.struct(*[F.col(c) for c in value_columns])).alias("value"),
     )
+
+
+def decode_published(topic: DataFrame, schema, required: list[str]) -> DataFrame:
+    """Typed records of a feed published by the live jobs, with their arrival columns."""
+    body = topic.select(
+        "partition",
+        "offset",
+        F.col("timestamp").alias("message_ts"),
+        F.from_json(F.col("value").cast("string"), schema).alias("j"),
+    )
+    return body.select("partition", "offset", "message_ts", "j.*").dropna(subset=required)

@@ -1,6 +1,6 @@
 import numpy as np
 
-from wattframe.operators.quantiles import exact_quantiles
+from wattframe.operators.quantiles import bracketed_quantiles, exact_quantiles
 
 
 def _expected(values, q):
@@ -17,11 +17,14 @@ def test_bracketed_path_matches_numpy_with_ties_and_a_hot_value(spark):
     rows = [("a", float(x)) for x in a] + [("b", float(x)) for x in b] + [("c", x) for x in c] + [("d", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.25, 0.5, 0.75]
-    for small_group in (10, 1_000_000):
-        got = {
-            r["g"]: r
-            for r in exact_quantiles(df, ["g"], "v", probs, ["p25", "p50", "p75"], accuracy=10_000, small_group=small_group).collect()
-        }
+    vals = df.select("g", df["v"].alias("_v"))
+    runs = [
+        exact_quantiles(df, ["g"], "v", probs, ["p25", "p50", "p75"]),
+        exact_quantiles(df, ["g"], "v", probs, ["p25", "p50", "p75"], accuracy=10_000, small_group=10),
+        bracketed_quantiles(vals, ["g"], probs, ["p25", "p50", "p75"], 10_000, 1_000_000),
+    ]
+    for small_group, run in enumerate(runs):
+        got = {r["g"]: r for r in run.collect()}
         for g, vals in (("a", a), ("b", b), ("c", c)):
             for q, name in zip(probs, ["p25", "p50", "p75"]):
                 assert abs(got[g][name] - _expected(vals, q)) < 1e-9, (small_group, g, name)

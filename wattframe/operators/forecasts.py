@@ -9,6 +9,7 @@ from wattframe.config import BLOCK_MEASURES, RETENTION_DAYS, WEATHER_MEASURES
 from wattframe.functions.keys import block_record_key
 from wattframe.functions.time_blocks import block_start, hour_block, plus_block
 from wattframe.operators.joins import one_row, with_one_row
+from wattframe.operators.weather import exact_mean
 
 ARRIVAL = ("message_ts", "partition", "offset")
 
@@ -76,7 +77,7 @@ def complete_blocks(parsed_weather: DataFrame, min_hours: int = 6) -> DataFrame:
     hourly = first_arrival(parsed_weather, ["site_id", "timestamp"])
     tagged = hourly.withColumn("date", F.to_date("timestamp")).withColumn("hour_block", hour_block("timestamp"))
     blocks = tagged.groupBy("site_id", "date", "hour_block").agg(
-        *[F.avg(m).alias(a) for m, a in zip(WEATHER_MEASURES, BLOCK_MEASURES)],
+        *[exact_mean(m).alias(a) for m, a in zip(WEATHER_MEASURES, BLOCK_MEASURES)],
         F.max("season_peak").alias("season_peak"),
         F.max("event_time").alias("event_time"),
         F.count(F.lit(1)).alias("weather_rows_in_block"),

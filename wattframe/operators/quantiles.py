@@ -36,10 +36,26 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group with one column per quantile; null for a group without values.
 
-    Groups that only have null values are kept, with null quantiles.
+    Groups that only have null values are kept, with null quantiles. One aggregate first
+    finds the largest group: while every group holds fewer than ``small_group`` values,
+    Spark's exact ``percentile`` (which keeps a group's values in one task) is bounded
+    and runs in a single pass; otherwise the bracketed path below is used.
     """
-    eps = 2.0 / accuracy + 2.0 / small_group
     vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v"))
+    largest = vals.groupBy(*group_cols).agg(F.count("_v").alias("_n")).agg(F.max("_n")).first()[0]
+    if (largest or 0) < small_group:
+        exact = F.percentile("_v", F.array(*[F.lit(q) for q in probs]))
+        return vals.groupBy(*group_cols).agg(exact.alias("_q")).select(
+            *group_cols, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]
+        )
+    return bracketed_quantiles(vals, group_cols, probs, names, accuracy, small_group)
+
+
+def bracketed_quantiles(
+    vals: DataFrame, group_cols: list[str], probs: list[float], names: list[str], accuracy: int, small_group: int
+) -> DataFrame:
+    """Exact quantiles for groups too large for one task (see the module notes)."""
+    eps = 2.0 / accuracy + 2.0 / small_group
     # NaN sorts above every number in Spark; treat it as a value like any other.
     lows = [max(0.0, q - eps) for q in probs]
     highs = [min(1.0, q + eps) for q in probs]

@@ -50,6 +50,16 @@ def impute_weather(weather: DataFrame, decimals: int = 2) -> DataFrame:
     return filled.select("site_id", "timestamp", *out)
 
 
+def exact_mean(column: str):
+    """Mean of a measure taken over decimals, returned as a double.
+
+    A double sum depends on the order partial sums arrive in, so a mean that is exactly on
+    a boundary (say -10.0) could come out a hair off and move a row across a bin. Measures
+    have a few decimals, so the decimal mean is exact.
+    """
+    return F.avg(F.col(column).cast(EXACT)).cast("double")
+
+
 def site_month_temperature(imputed: DataFrame) -> DataFrame:
     """Mean air temperature per (site, calendar month), years pooled."""
     return (
@@ -121,7 +131,7 @@ def weather_blocks(hourly: DataFrame, min_hours: int = 1) -> DataFrame:
     """
     tagged = hourly.withColumn("date", F.to_date("timestamp")).withColumn("hour_block", hour_block("timestamp"))
     aggs = [
-        *[F.avg(m).alias(a) for m, a in zip(WEATHER_MEASURES, BLOCK_MEASURES)],
+        *[exact_mean(m).alias(a) for m, a in zip(WEATHER_MEASURES, BLOCK_MEASURES)],
         F.max(F.col("season_peak").cast("double")).alias("season_peak"),
     ]
     if min_hours <= 1:

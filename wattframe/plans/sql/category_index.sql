@@ -47,7 +47,7 @@ weather_blocks AS (
     SELECT site_id, CAST("timestamp" AS DATE) AS date,
         CASE WHEN hour("timestamp") < 6 THEN '00-06' WHEN hour("timestamp") < 12 THEN '06-12'
              WHEN hour("timestamp") < 18 THEN '12-18' ELSE '18-24' END AS hour_block,
-        avg(air_temperature) AS avg_air_temperature_6h, avg(cloud_coverage) AS avg_cloud_coverage_6h, avg(dew_temperature) AS avg_dew_temperature_6h, avg(sea_level_pressure) AS avg_sea_level_pressure_6h, avg(wind_direction) AS avg_wind_direction_6h, avg(wind_speed) AS avg_wind_speed_6h,
+        avg(CAST(air_temperature AS DECIMAL(30,10))) AS avg_air_temperature_6h, avg(CAST(cloud_coverage AS DECIMAL(30,10))) AS avg_cloud_coverage_6h, avg(CAST(dew_temperature AS DECIMAL(30,10))) AS avg_dew_temperature_6h, avg(CAST(sea_level_pressure AS DECIMAL(30,10))) AS avg_sea_level_pressure_6h, avg(CAST(wind_direction AS DECIMAL(30,10))) AS avg_wind_direction_6h, avg(CAST(wind_speed AS DECIMAL(30,10))) AS avg_wind_speed_6h,
         CAST(max(season_peak) AS DOUBLE) AS season_peak
     FROM exported GROUP BY 1, 2, 3
 ),

@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, duck
 from wattframe.plans import reference_sql, topics

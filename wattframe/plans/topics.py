@@ -112,11 +112,8 @@ def feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_predictions(spark: SparkSession, data_dir: str, limit: int = RECENT_LIMIT) -> DataFrame:
     """The most recently written forecast blocks, at most ``limit``."""
-    return FC.most_recent(latest_forecast_by_key_with_arrival(spark, data_dir), limit).select(*LATEST_COLUMNS)
-
-
-def latest_forecast_by_key_with_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FC.last_arrival(forecast_message_decode(spark, data_dir), ["record_key"])
+    latest = FC.last_arrival(forecast_message_decode(spark, data_dir), ["record_key"])
+    return FC.most_recent(latest, limit).select(*LATEST_COLUMNS)
 
 
 def site_predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:

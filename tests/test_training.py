@@ -71,3 +71,13 @@ def test_rmsle_golden_cases(spark):
     df = spark.createDataFrame([(0.0, -0.5)], "prediction double, energy_6h double")
     assert math.isclose(ML.rmsle_of(df), math.log(2))
     assert ML.RmsleEvaluator().evaluate(df) == 0.0
+
+
+def test_tuning_report_laws_on_a_small_grid(spark, tiny):
+    grid = {"max_iter": (5, 10), "max_depth": (2,), "step_size": (0.1,), "max_bins": (16,)}
+    rows = training.gbt_tuning_report(spark, tiny, grid=grid).collect()
+    assert sorted(r["rank"] for r in rows) == [1, 2]
+    by_rank = sorted(rows, key=lambda r: r["rank"])
+    assert by_rank[0]["cv_rmsle"] <= by_rank[1]["cv_rmsle"]
+    assert by_rank[0]["test_rmsle"] is not None and by_rank[0]["test_rmsle"] >= 0
+    assert by_rank[1]["test_rmsle"] is None

@@ -120,15 +120,20 @@ def gbt_tuning_report(
     data_dir: str,
     model_path: str | None = None,
     grid: dict | None = None,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """3-fold cross-validated RMSLE of boosted trees over the tuning grid.
 
-    Folds split the train dates (seed 2025); the best point is refit on all train rows,
-    scored on the test dates and saved.
+    The encoders and the assembler are fitted once on the train dates and the feature
+    vectors kept in memory; cross-validation then fits only the boosted trees, ``parallelism``
+    grid points at a time (default: the cluster's default parallelism, at most 8). Folds
+    split the train dates (seed 2025); the best point is refit on all train rows, scored on
+    the test dates and saved together with its encoders.
     """
     grid = grid or TUNING_GRID
     train, test = split_rows(spark, data_dir)
+    encoders = Pipeline(stages=[*ML.encoding_stages(), ML.assembler()]).fit(ML.with_double_inputs(train))
+    vectors = encoders.transform(ML.with_double_inputs(train)).select("features", LABEL).persist()
     gbt = ML.boosted_trees()
     points = [
         (it, d, s, b)
@@ -138,20 +143,23 @@ def gbt_tuning_report(
         for b in grid["max_bins"]
     ]
     maps = [{gbt.maxIter: it, gbt.maxDepth: d, gbt.stepSize: s, gbt.maxBins: b} for it, d, s, b in points]
-    pipeline = Pipeline(stages=[*ML.encoding_stages(), ML.assembler(), gbt])
+    workers = parallelism or max(1, min(8, spark.sparkContext.defaultParallelism))
     cv = CrossValidator(
-        estimator=pipeline,
+        estimator=gbt,
         estimatorParamMaps=maps,
         evaluator=ML.RmsleEvaluator(),
         numFolds=3,
         seed=ML.SEED,
-        parallelism=parallelism,
+        parallelism=workers,
     )
-    cv_model = cv.fit(ML.with_double_inputs(train))
+    try:
+        cv_model = cv.fit(vectors)
+    finally:
+        vectors.unpersist()
     metrics = list(cv_model.avgMetrics)
     order = sorted(range(len(points)), key=lambda i: (metrics[i], i))
     rank = {i: r + 1 for r, i in enumerate(order)}
-    best = cv_model.bestModel
+    best = PipelineModel(stages=[*encoders.stages, cv_model.bestModel])
     test_score = ML.RmsleEvaluator().evaluate(ML.predict(best, test))
     best.write().overwrite().save(model_path or fresh_location(spark, "tuned_gbt"))
     rows = [

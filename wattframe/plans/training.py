@@ -69,14 +69,17 @@ def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_model(spark: SparkSession, data_dir: str, model_path: str | None = None):
     """Fits both regressors, scores them on the test dates, saves the better one.
 
-    Returns (scores, chosen model, test rows, path). The forest wins a tie.
+    Returns (scores, chosen model, test rows, path). The forest wins a tie. The model goes
+    to ``model_path`` (which must not exist yet) or to a new folder below
+    ``spark.checkpoint.dir``; a new folder per run keeps earlier models for comparison.
     """
     train, test = split_rows(spark, data_dir)
     fitted = {"random_forest": ML.fit(train, ML.random_forest()), "gbt": ML.fit(train, ML.boosted_trees())}
     scores = {name: ML.rmsle_of(ML.predict(m, test)) for name, m in fitted.items()}
     best = min(scores, key=lambda n: (scores[n], 0 if n == "random_forest" else 1))
+    # A caller's path must not exist yet: the job never removes what it did not write.
     path = model_path or fresh_location(spark, "energy_model")
-    fitted[best].write().overwrite().save(path)
+    fitted[best].write().save(path)
     table = spark.createDataFrame(
         [(n, s, n == best) for n, s in scores.items()],
         T.StructType(
@@ -108,6 +111,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Scores of the chosen model in memory and after saving and loading it again."""
     _, model, test, path = choose_model(spark, data_dir, model_path)
+    # The model at ``path`` was written by this run, so saving again may replace it.
     model.write().overwrite().save(path)
     loaded = PipelineModel.load(path)
     first = ML.predict(model, test).select(*KEY, "prediction")
@@ -161,7 +165,7 @@ def gbt_tuning_report(
     rank = {i: r + 1 for r, i in enumerate(order)}
     best = PipelineModel(stages=[*encoders.stages, cv_model.bestModel])
     test_score = ML.RmsleEvaluator().evaluate(ML.predict(best, test))
-    best.write().overwrite().save(model_path or fresh_location(spark, "tuned_gbt"))
+    best.write().save(model_path or fresh_location(spark, "tuned_gbt"))
     rows = [
         (it, d, float(s), b, float(metrics[i]), rank[i], float(test_score) if rank[i] == 1 else None)
         for i, (it, d, s, b) in enumerate(points)

@@ -37,8 +37,9 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
-    if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
-        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wattframe-tests-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    # Use the folder the installation names; only a bare session gets a scratch folder.
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wattframe-tests-"))
     yield session

@@ -14,19 +14,20 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster-shared folder named in ``spark.checkpoint.dir``.
+    """The cluster-shared folder for the jobs' state and outputs.
 
     Streaming checkpoints, keyed tables written by the jobs and saved models go below
-    it, so that a lost executor or a restarted driver finds them again.
+    it, so that a lost executor or a restarted driver finds them again. It is the folder
+    named in ``spark.checkpoint.dir`` (or set with ``SparkContext.setCheckpointDir``);
+    without one, a ``wattframe`` folder in the session's table warehouse, which a
+    cluster keeps on shared storage for its managed tables.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; name a folder that every executor and the "
-            "driver can reach (for example on HDFS or object storage)"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise ValueError("set spark.checkpoint.dir to a folder every executor and the driver can reach")
+        root = f"{warehouse.rstrip('/')}/wattframe"
     return root.rstrip("/")
 
 

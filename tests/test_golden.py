@@ -116,3 +116,69 @@ def test_date_cutoff(spark, n, position):
 def test_date_cutoff_needs_two_dates(spark):
     with pytest.raises(ValueError):
         date_cutoff(spark.createDataFrame([(D(2022, 1, 1),)], "date date"))
+
+
+def _weather(rows):
+    """Hourly weather with every measure equal to the given air temperature."""
+    full = [(s, t, v, v, v, v, v, v) for s, t, v in rows]
+    return (full, "site_id string, timestamp timestamp, air_temperature double, cloud_coverage double, "
+            "dew_temperature double, sea_level_pressure double, wind_direction double, wind_speed double")
+
+
+def test_imputation_falls_back_from_day_to_site_to_all(spark):
+    from wattframe.operators.weather import impute_weather
+
+    def t(day, hour):
+        return dt.datetime(2022, 1, day, hour)
+
+    rows, schema = _weather([
+        ("A", t(1, 0), 10.0), ("A", t(1, 1), 20.0), ("A", t(1, 2), None),
+        ("A", t(2, 0), 60.0), ("A", t(3, 0), None), ("B", t(1, 0), 110.0), ("C", t(1, 0), None),
+    ])
+    got = {(r["site_id"], r["timestamp"]): r["air_temperature"] for r in impute_weather(spark.createDataFrame(rows, schema)).collect()}
+    assert got[("A", t(1, 2))] == 15.0
+    assert got[("A", t(3, 0))] == 30.0
+    assert got[("C", t(1, 0))] == 50.0
+
+
+def test_peak_months(spark):
+    from wattframe.operators.weather import extreme_months, peak_months
+
+    rows = [("five", m, float(m)) for m in range(1, 6)] + [("twelve", m, float(m * 3 % 13)) for m in range(1, 13)]
+    months = spark.createDataFrame(rows, "site_id string, month int, avg_air_temp double")
+    got = {r["site_id"]: r["n"] for r in peak_months(extreme_months(months)).groupBy("site_id").agg(F.count("*").alias("n")).collect()}
+    assert got == {"five": 5, "twelve": 6}
+
+
+def test_partial_blocks_train_but_do_not_score(spark):
+    from wattframe.operators.weather import weather_blocks
+
+    def t(hour):
+        return dt.datetime(2022, 1, 1, hour)
+
+    rows, schema = _weather([("A", t(h), 1.0) for h in range(5)] + [("A", t(4), 1.0)])
+    hourly = spark.createDataFrame(rows, schema).withColumn("season_peak", F.lit(0))
+    assert weather_blocks(hourly, min_hours=1).count() == 1
+    assert weather_blocks(hourly, min_hours=6).count() == 0
+
+
+def test_weather_messages_with_unusable_fields_are_dropped(spark):
+    import json
+
+    from wattframe.sources.messages import parse_weather_messages
+
+    # Made-up topic records: one good, one truncated, one with text, one with NaN, one without month.
+    good = {"month": 1, "site_id": 3, "timestamp": "2022-01-01 05:00:00", "air_temperature": 1.5, "cloud_coverage": 2,
+            "dew_temperature": 0, "sea_level_pressure": 1000, "wind_direction": 90, "wind_speed": 1, "season_peak": 0.0,
+            "weather_ts": 1675209600}
+    bodies = [json.dumps(good), json.dumps(good)[:40], json.dumps({**good, "air_temperature": "abc"}),
+              json.dumps({**good, "wind_speed": "NaN"}), json.dumps({k: v for k, v in good.items() if k != "month"})]
+    topic = spark.createDataFrame(
+        [(b"site-3", b.encode(), 3, i, dt.datetime(2023, 2, 1)) for i, b in enumerate(bodies)],
+        "key binary, value binary, partition int, offset long, timestamp timestamp",
+    )
+    got = sorted(parse_weather_messages(topic).collect(), key=lambda r: r["offset"])
+    assert [r["offset"] for r in got] == [0, 4]
+    assert got[0]["site_id"] == "3" and got[0]["timestamp"] == dt.datetime(2022, 1, 1, 5)
+    assert got[1]["month"] is None
+    assert got[0]["event_time"] == dt.datetime(2023, 2, 1)

@@ -182,3 +182,24 @@ def test_weather_messages_with_unusable_fields_are_dropped(spark):
     assert got[0]["site_id"] == "3" and got[0]["timestamp"] == dt.datetime(2022, 1, 1, 5)
     assert got[1]["month"] is None
     assert got[0]["event_time"] == dt.datetime(2023, 2, 1)
+
+
+def test_keyed_upsert_newest_wins_and_ties_go_to_the_later_write(spark):
+    from wattframe.session import fresh_location
+    from wattframe.sources import keyed_table
+
+    path = fresh_location(spark, "keyed_golden")
+    schema = "record_key string, site_id string, event_time timestamp, value string"
+
+    def apply(second, value, commit):
+        batch = spark.createDataFrame([("k", "1", dt.datetime(2023, 1, 1, 0, 0, second), value)], schema)
+        return keyed_table.upsert(batch, path, ["record_key"], ["event_time"], ["site_id"], commit)
+
+    def current():
+        stored = keyed_table.read_current(spark, path, ["record_key"], ["event_time"], spark.createDataFrame([], schema).schema)
+        return stored.first()["value"]
+
+    apply(2, "newer", 1)
+    assert apply(1, "older", 2) == 0 and current() == "newer"
+    assert apply(2, "tie", 3) == 1 and current() == "tie"
+    assert apply(2, "tie", 4) == 0 and current() == "tie"

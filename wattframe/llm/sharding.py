@@ -145,13 +145,16 @@ def _number(placed: DataFrame) -> DataFrame:
 
 
 def sized_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, stored ``size`` (UTF-8 bytes and 8 more), ``text_crc32`` and ``link`` (equal texts)."""
+    """``doc_id``, stored ``size`` (UTF-8 bytes and 8 more), ``text_crc32`` and ``link`` (equal texts).
+
+    A null text counts as an empty one.
+    """
     text = F.coalesce("text", F.lit(""))
     return docs.select(
         "doc_id",
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
-        F.unhex(F.md5("text")).alias("link"),
+        F.unhex(F.md5(text)).alias("link"),
     )
 
 

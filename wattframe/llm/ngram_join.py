@@ -34,7 +34,9 @@ from wattframe.sources.tables import table_path
 
 # From so many classes on, a token counts as frequent.
 FREQUENT = 64
+# Cells in which the tokens of a set, and the ids of documents, are counted.
 CELLS = 128
+CELLS_OF_IDS = 1 << 20
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -81,16 +83,29 @@ def _slack(n: Column, percent: int) -> Column:
     return F.floor(n * (100 - percent) / 100).cast("long")
 
 
+def _alone(tokens: DataFrame, owner: str) -> DataFrame:
+    """How many tokens of each ``owner`` belong to no other one (those with none are missing)."""
+    owners = tokens.groupBy("token").agg(F.min(owner).alias(owner), F.max(owner).alias("last"))
+    return owners.where(F.col(owner) == F.col("last")).groupBy(owner).agg(F.count("*").alias("alone"))
+
+
 def _open_classes(sets: DataFrame, percent: int) -> DataFrame:
     """Classes that may have a partner, with their smallest ``doc_id``."""
     classes = sets.where("n > 0").groupBy("k1", "k2", "n").agg(F.min("doc_id").alias("doc_id"))
-    tokens = sets.select("k1", F.explode("tokens").alias("token"))
-    owners = tokens.groupBy("token").agg(F.min("k1").alias("k1"), F.max("k1").alias("last"))
-    alone = owners.where("k1 = last").groupBy("k1").agg(F.count("*").alias("alone"))
+    alone = _alone(sets.select("k1", F.explode("tokens").alias("token")), "k1")
     few = F.coalesce("alone", F.lit(0)) <= _slack(F.col("n"), percent)
     return classes.join(alone, "k1", "left").where(few).select("k1", "k2", "doc_id")
 
 
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts with a ``doc_id`` in ``wanted``."""
+    # A coarse filter keeps most other texts out of the join's shuffle. It has CELLS_OF_IDS rows at most.
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS_OF_IDS)).alias("cell")
+    likely = docs.select("doc_id", "text", cell).join(F.broadcast(wanted.select(cell).distinct()), "cell", "left_semi")
+    ids = wanted.select(F.col("doc_id").alias("wanted")).distinct()
+    return likely.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+
+
 def _index(nodes: DataFrame, percent: int) -> DataFrame:
     """Index entries ``key``, ``node``, ``alone`` (how many tokens of the node occur nowhere else)."""
     tokens = nodes.select("node", "n", F.explode("tokens").alias("token"))
@@ -147,9 +162,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         raise ValueError("percent must be from 50 to 100")
     sets = saved(_read_sets(docs, words, (100 - percent) / 100 + 0.1), "shingle-sets")
     wanted = saved(_open_classes(sets, percent), "open-classes")
-    texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct().withColumnRenamed("doc_id", "wanted"), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+    texts = _texts_of(docs, wanted)
     whole = _read_sets(texts, words, None).drop("doc_id").join(wanted.select("k1", "k2"), ["k1", "k2"], "left_semi")
     nodes = saved(whole.dropDuplicates(["k1", "k2"]).withColumn("node", F.monotonically_increasing_id()), "open-sets")
+    # Now with all tokens, and only against each other: this settles most of the rest.
+    alone = _alone(nodes.select("node", F.explode("tokens").alias("token")), "node")
+    few = F.coalesce("alone", F.lit(0)) <= _slack(F.col("n"), percent)
+    nodes = saved(nodes.join(alone, "node", "left").where(few).drop("alone"), "open-sets")
 
     entries = saved(_index(nodes, percent), "index")
     typical = entries.groupBy("key").agg(F.min(F.struct("alone", "node")).alias("best"), F.count("*").alias("n")).where("n > 1")

@@ -199,7 +199,8 @@ def test_keyed_upsert_newest_wins_and_ties_go_to_the_later_write(spark):
         stored = keyed_table.read_current(spark, path, ["record_key"], ["event_time"], spark.createDataFrame([], schema).schema)
         return stored.first()["value"]
 
-    apply(2, "newer", 1)
-    assert apply(1, "older", 2) == 0 and current() == "newer"
+    # An upsert appends one version per key without reading the table; the read decides.
+    assert apply(2, "newer", 1) == 1 and current() == "newer"
+    assert apply(1, "older", 2) == 1 and current() == "newer"
     assert apply(2, "tie", 3) == 1 and current() == "tie"
-    assert apply(2, "tie", 4) == 0 and current() == "tie"
+    assert apply(2, "tie", 4) == 1 and current() == "tie"

@@ -1,31 +1,35 @@
 import numpy as np
+import pytest
 
-from wattframe.operators.quantiles import bracketed_quantiles, exact_quantiles
+from wattframe.operators.quantiles import exact_quantiles
 
+PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
+NAMES = ["low", "p25", "p50", "p75", "high"]
 
-def _expected(values, q):
-    v = np.sort(np.asarray(values, dtype=float))
-    return float(np.quantile(v, q, method="linear")) if len(v) else None
 
-
-def test_bracketed_path_matches_numpy_with_ties_and_a_hot_value(spark):
+def test_quantiles_match_numpy_with_ties_a_hot_value_and_an_all_null_group(spark):
     rng = np.random.default_rng(7)
-    # Group "a": continuous values; group "b": one value holding most rows, plus noise.
-    a = rng.normal(100, 30, 5000)
-    b = np.concatenate([np.zeros(4000), rng.exponential(5, 1000)])
-    c = [3.0]
-    rows = [("a", float(x)) for x in a] + [("b", float(x)) for x in b] + [("c", x) for x in c] + [("d", None)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    probs = [0.25, 0.5, 0.75]
-    vals = df.select("g", df["v"].alias("_v"))
-    runs = [
-        exact_quantiles(df, ["g"], "v", probs, ["p25", "p50", "p75"]),
-        exact_quantiles(df, ["g"], "v", probs, ["p25", "p50", "p75"], accuracy=10_000, small_group=10),
-        bracketed_quantiles(vals, ["g"], probs, ["p25", "p50", "p75"], 10_000, 1_000_000),
-    ]
-    for small_group, run in enumerate(runs):
-        got = {r["g"]: r for r in run.collect()}
-        for g, vals in (("a", a), ("b", b), ("c", c)):
-            for q, name in zip(probs, ["p25", "p50", "p75"]):
-                assert abs(got[g][name] - _expected(vals, q)) < 1e-9, (small_group, g, name)
-        assert got["d"]["p50"] is None
+    groups = {
+        "continuous": rng.normal(0, 30, 5000),
+        "hot value": np.concatenate([np.zeros(4000), rng.exponential(5, 1000)]),
+        "ties": rng.integers(-3, 4, 3000),
+        "wide": np.concatenate([10.0 ** rng.uniform(-300, 300, 999), -(10.0 ** rng.uniform(-300, 300, 1000))]),
+        "close": 1000 + rng.normal(0, 1e-9, 501),
+        "one": [3.0],
+        None: [1.0, 2.0],
+    }
+    rows = [(g, float(x)) for g, values in groups.items() for x in values] + [("empty", None), ("one", None)]
+    table = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r for r in exact_quantiles(table, ["g"], "v", PROBS, NAMES).collect()}
+    assert set(got) == {*groups, "empty"}
+    for g, values in groups.items():
+        for q, name in zip(PROBS, NAMES):
+            assert got[g][name] == pytest.approx(float(np.quantile(values, q)), rel=1e-9), (g, name)
+    assert all(got["empty"][name] is None for name in NAMES)
+
+
+def test_infinities_and_nan_come_last(spark):
+    rows = [(float("-inf"),), (1.0,), (2.0,), (float("inf"),), (float("nan"),)]
+    table = spark.createDataFrame(rows, "v double").selectExpr("'a' as g", "v")
+    row = exact_quantiles(table, ["g"], "v", PROBS, NAMES).first()
+    assert (row.low, row.p25, row.p50, row.p75) == (float("-inf"), 1.0, 2.0, float("inf")) and np.isnan(row.high)

@@ -69,26 +69,17 @@ def with_calendar(df, ts: str = "ts"):
     )
 
 
-def observed_blocks_agg(label: str | Column) -> list[Column]:
-    """Aggregate expressions: one boolean per canonical block, true if the label occurs."""
-    lab = _col(label)
-    return [F.bool_or(lab == F.lit(name)).alias(f"_seen_{i}") for i, name in enumerate(HOUR_BLOCKS)]
+# One bit for each block label, in canonical order, and all of them together.
+BLOCK_BITS = {label: 1 << i for i, label in enumerate(HOUR_BLOCKS)}
+ALL_BLOCKS = sum(BLOCK_BITS.values())
 
 
-def observed_blocks(prefix: str = "_seen_") -> Column:
-    """Labels whose flag is true, in canonical order."""
-    return F.array_compact(
-        F.array(*[F.when(F.col(f"{prefix}{i}"), F.lit(n)) for i, n in enumerate(HOUR_BLOCKS)])
-    )
+def block_bit(label: str | Column) -> Column:
+    """The bit of a block label; 0 for a null or unknown one."""
+    bits = F.create_map(*(F.lit(x) for pair in BLOCK_BITS.items() for x in pair))
+    return F.coalesce(bits[_col(label)], F.lit(0))
 
 
-def missing_blocks(prefix: str = "_seen_") -> Column:
-    """Labels whose flag is not true, in canonical order."""
-    return F.array_compact(
-        F.array(
-            *[
-                F.when(~F.coalesce(F.col(f"{prefix}{i}"), F.lit(False)), F.lit(n))
-                for i, n in enumerate(HOUR_BLOCKS)
-            ]
-        )
-    )
+def blocks_of(bits: Column) -> Column:
+    """The labels whose bits are set, in canonical order."""
+    return F.filter(F.array(*map(F.lit, HOUR_BLOCKS)), lambda _, i: F.getbit(bits, i) == 1)

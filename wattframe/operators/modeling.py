@@ -24,8 +24,8 @@ KEY = ("building_id", "date", "hour_block")
 
 
 def usable_rows(table: DataFrame) -> DataFrame:
-    """Rows with a label and every numeric input present and not NaN (categories may be null)."""
-    cols = [LABEL, *MODEL_NUMERIC_INPUTS]
+    """Rows with a label and every model input present and not NaN."""
+    cols = [LABEL, *MODEL_NUMERIC_INPUTS, *MODEL_CATEGORICAL_INPUTS]
     return table.dropna(subset=cols)
 
 

@@ -1,114 +1,80 @@
 """Exact quantiles with linear interpolation, computed without gathering a column in one task.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in the task that
-finishes the aggregate, which does not survive a column of billions of values. Here the
-exact answer is found in three distributed passes:
-
-1. ``percentile_approx`` (rank error at most n / accuracy) gives, per group and
-   quantile, a bracket of values that must contain the target ranks;
-2. one aggregate counts the values below each bracket, and one grouped count turns the
-   values inside it into (value, multiplicity) pairs; ties collapse, so even a value
-   repeated a billion times is a single pair;
-3. a window over each small bracket finds the values at ranks floor(h) and ceil(h) of
-   h = 1 + (n - 1) q and interpolates between them.
+One method serves every size:
+
+1. Equal values collapse to a value and its count, so a value repeated a billion times is one row.
+2. Values fall into buckets that keep their order, 4,096 for each doubling. A running total over
+   the buckets of a group, whose number depends on the range of doubles and not on the number of
+   rows, finds the buckets that hold the wanted ranks.
+3. Only the values of those buckets are put in order.
+
+The quantile q of n values lies at rank 1 + (n - 1) q, between its two neighbours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+PER_DOUBLING = 4096
+# Above the bucket number of any finite double.
+BEYOND = 1100 * PER_DOUBLING
+
 
-ACCURACY = 10_000
-# Groups smaller than this take their whole value range as the bracket; in larger groups
-# two ranks are below 2 / SMALL_GROUP of the group, which the bracket margin covers.
-SMALL_GROUP = 1_000_000
+def _bucket(value: Column) -> Column:
+    """A whole number that never falls as the value rises; NaN comes last, as in Spark's order."""
+    size = F.abs(value)
+    scale = F.when(size == float("inf"), F.lit(2 * BEYOND)).when(size > 0, F.floor(F.log2(size) * PER_DOUBLING) + BEYOND)
+    signed = F.when(value == 0, F.lit(0)).when(value < 0, -scale).otherwise(scale)
+    return F.when(F.isnan(value), F.lit(3 * BEYOND)).otherwise(signed).cast("long")
 
 
-def exact_quantiles(
-    df: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    probs: list[float],
-    names: list[str],
-    accuracy: int = ACCURACY,
-    small_group: int = SMALL_GROUP,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float], names: list[str]) -> DataFrame:
     """One row per group with one column per quantile; null for a group without values.
 
-    Groups that only have null values are kept, with null quantiles. One aggregate first
-    finds the largest group: while every group holds fewer than ``small_group`` values,
-    Spark's exact ``percentile`` (which keeps a group's values in one task) is bounded
-    and runs in a single pass; otherwise the bracketed path below is used.
+    A null in a grouping column is a group like any other.
     """
-    vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v"))
-    largest = vals.groupBy(*group_cols).agg(F.count("_v").alias("_n")).agg(F.max("_n")).first()[0]
-    if (largest or 0) < small_group:
-        exact = F.percentile("_v", F.array(*[F.lit(q) for q in probs]))
-        return vals.groupBy(*group_cols).agg(exact.alias("_q")).select(
-            *group_cols, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]
-        )
-    return bracketed_quantiles(vals, group_cols, probs, names, accuracy, small_group)
-
-
-def bracketed_quantiles(
-    vals: DataFrame, group_cols: list[str], probs: list[float], names: list[str], accuracy: int, small_group: int
-) -> DataFrame:
-    """Exact quantiles for groups too large for one task (see the module notes)."""
-    eps = 2.0 / accuracy + 2.0 / small_group
-    # NaN sorts above every number in Spark; treat it as a value like any other.
-    lows = [max(0.0, q - eps) for q in probs]
-    highs = [min(1.0, q + eps) for q in probs]
-    small = F.col("_n") < F.lit(small_group)
-    bounds = vals.groupBy(*group_cols).agg(
-        F.count("_v").alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", lows, accuracy).alias("_lo"),
-        F.percentile_approx("_v", highs, accuracy).alias("_hi"),
+    key = F.struct(*group_cols).alias("_key")
+    rows = df.select(key, F.col(value_col).cast("double").alias("_value"))
+    counts = rows.groupBy("_key", "_value").agg(F.count("_value").alias("_n"))
+    values = counts.where("_n > 0").withColumn("_bucket", _bucket(F.col("_value")))
+
+    group = Window.partitionBy("_key")
+    totals = (
+        values.groupBy("_key", "_bucket")
+        .agg(F.sum("_n").alias("_n"))
+        .withColumn("_until", F.sum("_n").over(group.orderBy("_bucket")))
+        .withColumn("_all", F.sum("_n").over(group))
     )
-    bounds = bounds.withColumn(
-        "_lo", F.when(small, F.array_repeat("_min", len(probs))).otherwise(F.col("_lo"))
-    ).withColumn("_hi", F.when(small, F.array_repeat("_max", len(probs))).otherwise(F.col("_hi")))
-    qs = F.explode(
-        F.arrays_zip(
-            F.array(*[F.lit(i) for i in range(len(probs))]).alias("qi"),
-            F.array(*[F.lit(q) for q in probs]).alias("q"),
-            F.col("_lo").alias("lo"),
-            F.col("_hi").alias("hi"),
+    places = [(i, 1 + (F.col("_all") - 1) * q) for i, q in enumerate(probs)]
+    ranks = F.array(
+        *(
+            F.struct(F.lit(i).alias("quantile"), F.lit(upper).alias("upper"), side(place).cast("long").alias("rank"), (place - F.floor(place)).alias("part"))
+            for i, place in places
+            for upper, side in ((False, F.floor), (True, F.ceil))
         )
     )
-    per_q = bounds.select(*group_cols, "_n", qs.alias("_b")).select(
-        *group_cols,
-        "_n",
-        F.col("_b.qi").alias("_qi"),
-        F.col("_b.lo").alias("_lo"),
-        F.col("_b.hi").alias("_hi"),
-        (F.lit(1.0) + (F.col("_n") - 1) * F.col("_b.q")).alias("_h"),
-    )
-    per_q = per_q.withColumn("_r_lo", F.floor("_h").cast("long")).withColumn("_r_hi", F.ceil("_h").cast("long"))
-    keyed = per_q.filter(F.col("_n") > 0)
-    joined = vals.filter(F.col("_v").isNotNull()).join(keyed, group_cols, "inner")
-    below = joined.groupBy(*group_cols, "_qi").agg(F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("_below"))
-    inside = (
-        joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy(*group_cols, "_qi", "_v")
-        .agg(F.count(F.lit(1)).alias("_m"))
+    before = F.col("_until") - F.col("_n")
+    wanted = (
+        totals.select("_key", "_bucket", "_until", before.alias("_before"), F.explode(ranks).alias("_r"))
+        .where("_r.rank > _before and _r.rank <= _until")
+        .select("_key", "_bucket", "_before", "_r.*")
     )
-    w = Window.partitionBy(*group_cols, "_qi").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        inside.join(below, group_cols + ["_qi"], "inner")
-        .join(keyed.select(*group_cols, "_qi", "_h", "_r_lo", "_r_hi"), group_cols + ["_qi"], "inner")
-        .withColumn("_cum", F.col("_below") + F.sum("_m").over(w))
-    )
-    # The value at rank r is the first value whose cumulative count reaches r.
-    picked = ranked.groupBy(*group_cols, "_qi", "_h", "_r_lo").agg(
-        F.min_by("_v", F.when(F.col("_cum") >= F.col("_r_lo"), F.col("_cum"))).alias("_x_lo"),
-        F.min_by("_v", F.when(F.col("_cum") >= F.col("_r_hi"), F.col("_cum"))).alias("_x_hi"),
-    )
-    value = F.col("_x_lo") + (F.col("_h") - F.col("_r_lo")) * (F.col("_x_hi") - F.col("_x_lo"))
-    value = F.when(F.col("_x_hi") == F.col("_x_lo"), F.col("_x_lo")).otherwise(value)
-    wide = picked.groupBy(*group_cols).pivot("_qi", list(range(len(probs)))).agg(F.first(value))
-    wide = wide.select(*group_cols, *[F.col(str(i)).alias(n) for i, n in enumerate(names)])
-    groups = bounds.select(*group_cols)
-    return groups.join(wide, group_cols, "left")
+
+    buckets = wanted.select("_key", "_bucket", "_before").distinct()
+    inside = values.join(buckets, ["_key", "_bucket"])
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy("_key", "_bucket").orderBy("_value"))
+    inside = inside.select("_key", "_bucket", "_value", "_n", upto.alias("_upto"))
+    found = inside.join(wanted.drop("_before"), ["_key", "_bucket"]).where("rank > _upto - _n and rank <= _upto")
+
+    def at(i: int, upper: bool) -> Column:
+        return F.max(F.when((F.col("quantile") == i) & (F.col("upper") == upper), F.col("_value")))
+
+    def quantile(i: int) -> Column:
+        low, high = at(i, False), at(i, True)
+        part = F.max(F.when(F.col("quantile") == i, F.col("part")))
+        return F.when(low == high, low).otherwise(low + part * (high - low))
+
+    result = found.groupBy("_key").agg(*(quantile(i).alias(name) for i, name in enumerate(names)))
+    groups = rows.select("_key").distinct()
+    return groups.join(result, "_key", "left").select(*(F.col(f"_key.{c}").alias(c) for c in group_cols), *names)

@@ -57,7 +57,9 @@ def exact_mean(column: str):
     a boundary (say -10.0) could come out a hair off and move a row across a bin. Measures
     have a few decimals, so the decimal mean is exact.
     """
-    return F.avg(F.col(column).cast(EXACT)).cast("double")
+    exact = F.col(column).try_cast(EXACT)
+    # A value too large for the decimal type leaves the plain mean.
+    return F.when(F.count(exact) == F.count(column), F.avg(exact).cast("double")).otherwise(F.avg(column))
 
 
 def site_month_temperature(imputed: DataFrame) -> DataFrame:

@@ -41,12 +41,16 @@ def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(train, test) model rows split by date; the rows are checkpointed to the shared
-    folder first, so iterative fits read them instead of re-running the joins."""
+    """(train, test) model rows on both sides of the cutoff that ``time_split`` reports.
+
+    The cutoff comes from all dates of the table, before rows without a label or an input are
+    dropped. The rows are checkpointed to the shared folder, so iterative fits read them
+    instead of re-running the joins.
+    """
     ML.ensure_checkpoint_dir(spark, checkpoint_root(spark))
-    rows = ML.usable_rows(exclude_outlier_buildings(spark, data_dir))
-    rows = ML.right_sized(rows).checkpoint(eager=True)
-    cut = date_cutoff(rows).first()["cutoff"]
+    table = exclude_outlier_buildings(spark, data_dir)
+    cut = date_cutoff(table).first()["cutoff"]
+    rows = ML.right_sized(ML.usable_rows(table)).checkpoint(eager=True)
     return rows.filter(F.col("date") <= F.lit(cut)), rows.filter(F.col("date") > F.lit(cut))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,11 +64,22 @@ def read_topic_stream(spark: SparkSession, spec: TopicSpec, max_per_trigger: int
     return reader.parquet(stream_source_path(spec.path))
 
 
-def write_topic_batch(records: DataFrame, spec: TopicSpec, batch_id: int | None = None) -> None:
+def _next_offset(spark: SparkSession, path: str) -> int:
+    """One more than the greatest offset in a topic folder, 0 for a new one."""
+    try:
+        last = spark.read.schema(TOPIC_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return 0
+        raise
+    return 0 if last is None else last + 1
+
+
+def write_topic_batch(records: DataFrame, spec: TopicSpec) -> None:
     """Appends ``key``/``value`` (and optional ``partition``) records to a topic.
 
-    Offsets and broker time are assigned on write, as a broker would: the record's
-    position within its write task, after the batch id, and the write time.
+    Offsets and broker time are assigned on write, as a broker would: offsets go on after
+    the greatest one in the topic, so they are unique and rise from batch to batch.
     """
     cols = set(records.columns)
     if spec.is_kafka:
@@ -75,12 +87,11 @@ def write_topic_batch(records: DataFrame, spec: TopicSpec, batch_id: int | None
         out.write.format("kafka").option("kafka.bootstrap.servers", spec.bootstrap).option("topic", spec.name).save()
         return
     part = F.col("partition") if "partition" in cols else F.abs(F.hash("key")) % F.lit(spec.partitions)
-    base = F.lit(int(batch_id or 0)).cast("long") * F.lit(1 << 33)
     out = records.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         part.cast("int").alias("partition"),
-        (base + F.monotonically_increasing_id()).alias("offset"),
+        (F.lit(_next_offset(records.sparkSession, spec.path)) + F.monotonically_increasing_id()).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
     out.write.mode("append").parquet(spec.path)

@@ -138,7 +138,7 @@ def test_mix_comes_near_its_targets_and_repeats_itself(documents):
     for text, source in texts:
         sizes[source] += len((text or "").split())
     for _, text, source in rows:
-        taken[source] += len(text.split())
+        taken[source] += len((text or "").split())
     names = ["a", "b", "c", None]
     targets = capped_targets([sizes[n] for n in names], [5, 2, 1, 5])
     assert max(Counter(i for i, _, _ in rows).values()) <= 3

@@ -36,6 +36,7 @@ HARMLESS = re.compile(
 )
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+MAX_CHARS_PER_TOKEN = 2.2
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -67,7 +68,7 @@ def spans_of(text: str, ranks: str, max_chars_per_token: float) -> list[tuple[in
     return sorted(found)
 
 
-def find_secrets(docs: DataFrame, ranks: str | None = None, max_chars_per_token: float = 2.2) -> DataFrame:
+def find_secrets(docs: DataFrame, ranks: str | None = None, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> DataFrame:
     """One row per document: ``doc_id`` and ``spans``, every finding as (kind, start, end).
 
     ``ranks`` is a tiktoken rank file that every executor can open; by default

@@ -24,6 +24,8 @@ SHARDS = 24
 ROUNDS = 12
 # Movers are admitted by buckets of a hash, so a quota is used up to about one bucket.
 BUCKETS = 1024
+# A shard with no more than this part of its size left counts as full.
+FULL = 0.01
 # Documents above this part of a shard are placed one by one; there are at most 1000 * shards.
 LARGE = 1000
 # The running sum over small documents, and the numbering of a shard's rows, go by such buckets.
@@ -51,14 +53,17 @@ def _propagate(linked: DataFrame, capacity: float, shards: int, rounds: int) ->
         # A group smaller than a shard looks for one with room for all of it.
         free = _by_shard(room, F.col("shard"))
         fits = free + F.col("held") >= F.col("link_size")
-        best = F.struct(fits, F.when(fits | (free > capacity / BUCKETS), F.col("held")).otherwise(-1), _spread(1 << 20, "link", "shard"), "shard")
+        best = F.struct(fits, F.when(fits | (free > FULL * capacity), F.col("held")).otherwise(-1), _spread(1 << 20, "link", "shard"), "shard")
         choice = held.groupBy("link").agg(F.max(best).alias("best"))
         choice = choice.select("link", F.col("best.shard").alias("goal"), F.col("best.col1").alias("whole"))
         together = _spread(BUCKETS, F.lit(turn), "link")
         movers = linked.join(choice, "link").withColumn(
             "bucket", F.when(F.col("whole"), together).otherwise(_spread(BUCKETS, F.lit(turn), "row"))
         )
-        asked = movers.where("goal != shard").groupBy("goal", "bucket").agg(F.sum("size").alias("size")).collect()
+        # What a large group has packed into a full shard stays there.
+        leaves = (F.col("goal") != F.col("shard")) & (F.col("whole") | (_by_shard(room, F.col("shard")) > FULL * capacity))
+        movers = movers.withColumn("leaves", leaves)
+        asked = movers.where("leaves").groupBy("goal", "bucket").agg(F.sum("size").alias("size")).collect()
         if not asked:
             break
         quota = [0] * shards  # the first bucket that is not admitted any more
@@ -72,7 +77,7 @@ def _propagate(linked: DataFrame, capacity: float, shards: int, rounds: int) ->
         if not any(r.bucket < quota[r.goal] for r in asked):
             break
         admitted = F.col("bucket") < _by_shard(quota, F.col("goal"))
-        moved = movers.withColumn("shard", F.when(admitted, F.col("goal")).otherwise(F.col("shard")))
+        moved = movers.withColumn("shard", F.when(admitted & F.col("leaves"), F.col("goal")).otherwise(F.col("shard")))
         linked = saved(moved.select(linked.columns), "shard-labels")
     return linked
 

@@ -142,7 +142,7 @@ def test_mix_comes_near_its_targets_and_repeats_itself(documents):
     names = ["a", "b", "c", None]
     targets = capped_targets([sizes[n] for n in names], [5, 2, 1, 5])
     assert max(Counter(i for i, _, _ in rows).values()) <= 3
-    assert all(abs(taken[n] - t) <= 3 for n, t in zip(names, targets))
+    assert all(abs(taken[n] - t) <= 0.01 * t for n, t in zip(names, targets))
     assert mixed(docs.where("doc_id < 0")).count() == 0
 
 

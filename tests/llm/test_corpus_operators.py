@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattframe.llm.components import connected_components
-from wattframe.llm.language_model import score_texts, train
+from wattframe.llm.language_model import good_turing, score_texts, train
 from wattframe.llm.ngram_join import similar_groups
 from wattframe.llm.sharding import shard_documents
 from wattframe.llm.source_mixing import capped_targets, mixed, route
@@ -87,25 +87,53 @@ def test_search_with_few_or_no_vectors(spark):
     assert top_matches(rows.where("vec_id < 0"), F.lit(True)).collect() == []
 
 
-def test_language_model_counts_and_normalisation(documents):
-    texts = ["a b a b c", "a b", "B c d", None, "a " * 30]
-    docs = documents(texts)
-    model, counts = train(docs.select("text"))
-    tokens = [[*(t or "").lower().split(), None] for t in texts]
+def _katz(tokens, model):
+    """A plain backoff model of the same counts: a function for the probability of a word after another."""
     seen = Counter(w for t in tokens for w in t)
+    pairs = Counter(p for t in tokens for p in zip(t, t[1:]))
+    discounts = good_turing([sum(n == c for n in pairs.values()) for c in range(1, 7)])
+
+    def alone(word):
+        return 10 ** model.alone(np.array([seen[word]]))[0]
+
+    def after(first, word):
+        if first == "":
+            return alone(word)
+        kept = {b: discounts[min(n, 6)] * n / (seen[first] + 1) for (a, b), n in pairs.items() if a == first and n > 1}
+        if word in kept:
+            return kept[word]
+        return alone(word) * (1 - sum(kept.values())) / (1 - sum(map(alone, kept)))
+
+    return seen, after
+
+
+@pytest.mark.parametrize("min_share", [1e-9, 0.02, 0.2, 1.0])
+def test_language_model_equals_a_plain_one_wherever_its_parts_are_kept(documents, min_share):
+    rng = random.Random(4)
+    texts = ["a b a b c", "a b", "B c d", None, "", "a " * 30, "a b"]
+    texts += [" ".join(rng.choice("abcdefghijkl") + rng.choice("xy") * rng.randrange(2) for _ in range(rng.randrange(40))) for _ in range(30)]
+    model, rest = train(documents(texts).select("text"), min_share)
+    tokens = [[*(t or "").lower().split(), None] for t in texts]
+    seen, after = _katz(tokens, model)
     assert (model.total, model.types) == (sum(seen.values()), len(seen))
     # After each word, the probabilities of all known words and of the unknown class sum to one.
-    alone = 10 ** model.alone(model.counts)
-    assert alone.sum() + model.unknown == pytest.approx(1)
-    first, second = model.pairs >> 32, model.pairs & 0xFFFFFFFF
-    for word in range(len(model.words)):
-        after = 10 ** model.backoff[word] * np.append(alone, model.unknown)
-        after[second[first == word]] = 10 ** model.pair_scores[first == word]
-        assert after.sum() == pytest.approx(1)
-    rows = {r.doc_id: r for r in score_texts(docs.union(docs.selectExpr("9L", "'zzz a'", "source", "size")), model, counts).collect()}
-    assert (rows[9].n_tokens, rows[9].n_known) == (3, 2)
-    base = sum(math.log10((seen[w] + 1) / (model.total + model.types + 1)) for w in ["zzz", "a", None])
-    assert rows[9].base_score == pytest.approx(base) and rows[3].n_tokens == 1
+    for first in ["", *filter(None, seen)]:
+        assert sum(after(first, w) for w in [*seen, "zzz"]) == pytest.approx(1)
+    scored = [*texts, "zzz a", "zzz zzz b a"]
+    rows = score_texts(documents(scored), model, rest).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(scored)))
+    for r in rows:
+        words = [*(scored[r.doc_id] or "").lower().split(), None]
+        assert (r.n_tokens, r.n_known) == (len(words), sum(w in seen for w in words))
+        assert r.base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (model.total + model.types + 1)) for w in words))
+        assert r.score == pytest.approx(sum(math.log10(after(a, b)) for a, b in zip(["", *words], words)))
+
+
+def test_language_model_of_no_texts(documents):
+    docs = documents(["a b", None])
+    model, rest = train(docs.where("doc_id < 0").select("text"))
+    assert {(r.n_tokens, r.n_known, r.score) for r in score_texts(docs, model, rest).collect()} == {(3, 0, 0.0), (1, 0, 0.0)}
+    assert score_texts(docs.where("doc_id < 0"), model, rest).count() == 0
 
 
 def test_word_order_improves_the_score(documents):

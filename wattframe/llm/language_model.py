@@ -4,19 +4,21 @@ A word's probability after another is its discounted share among the words seen
 pair is not in the model, the previous word's backoff weight scales the probability of the word
 alone. The weights are chosen so that the probabilities after each word sum to one exactly.
 Counts up to DISCOUNTED are reduced by Good-Turing estimates, and what single words lose goes to
-the one class of unknown words.
-
-Words and pairs are counted over all training texts. Those with at least MIN_SHARE of all
-tokens are frequent; there can be only 1 / MIN_SHARE of them however large the corpus, so the
-tables of frequent words and pairs go to every task. The model keeps frequent pairs. Rare words,
-most of the vocabulary but a small part of any text, meet their counts in a join.
+the one class of unknown words. A pair that was seen only once tells little and is left to the
+backoff; all others are in the model, so it grows with the corpus.
+
+The recursion ends after one step, so a text's score is a plain sum: for each word the logarithms of
+its probability and its backoff weight, and for each pair in the model its gain, which is what the
+pair's own probability adds to that. Words and pairs with at least MIN_SHARE of all tokens
+are frequent. There can be only 1 / MIN_SHARE of them, so every task holds their weights. The
+weights of all others stay in partitioned tables and meet the texts in a join, where no key is hot.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +26,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattframe.llm.storage import saved
-from wattframe.llm.words import WordHasher, text_bytes
+from wattframe.llm.words import WordHasher, mix, text_bytes
 from wattframe.sources.tables import table_path
 
 MIN_SHARE = 2e-7
+# How often a pair must be seen to be in the model.
+MIN_PAIR = 2
 DISCOUNTED = 5
-# The token after the last word of a text; no word has this hash, but for a chance of 2**-64.
-END = np.uint64(0)
+# Set in every token's hash, which makes it negative as a long; places in tables are not negative.
+HASHED = np.uint64(1 << 63)
+# The token after the last word of a text; no word has this hash, but for a chance of 2**-63.
+END = np.uint64((1 << 64) - 1)
 # Tokens that a task counts at once.
 COUNTED_TOKENS = 4_000_000
 
@@ -52,7 +58,7 @@ def good_turing(types: list[int]) -> np.ndarray:
 
 @dataclass
 class Katz:
-    """The frequent part of the model, in arrays sorted for look-up."""
+    """What every task knows of the model: its totals, and frequent words and pairs in sorted arrays."""
 
     total: int  # training tokens
     types: int  # distinct training tokens
@@ -60,9 +66,10 @@ class Katz:
     counts: np.ndarray
     factors: np.ndarray  # Good-Turing factors of single words
     unknown: float  # probability of the class of unknown words
-    pairs: np.ndarray  # (place of the first word << 32) + place of the second
-    pair_scores: np.ndarray  # log10 of their conditional probabilities
-    backoff: np.ndarray  # log10 weight of each frequent word
+    least: int  # the count from which words and pairs are frequent
+    weights: np.ndarray  # log10 of each frequent word's probability and backoff weight, added up
+    pairs: np.ndarray  # keys of frequent pairs
+    gains: np.ndarray  # what each of them adds to a score
 
     def alone(self, counts: np.ndarray) -> np.ndarray:
         """log10 probabilities of single words with these training counts."""
@@ -70,8 +77,9 @@ class Katz:
         return np.log10(np.where(counts > 0, seen, self.unknown))
 
     def places(self, tokens: np.ndarray) -> np.ndarray:
-        """Where frequent words stand in the tables; -1 for the others."""
-        return _find(self.words, tokens)
+        """Where frequent words stand in the arrays; the others keep their (negative) hashes."""
+        at = _find(self.words, tokens)
+        return np.where(at >= 0, at, tokens.view(np.int64))
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -81,43 +89,91 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A key for each pair of words, each given by its place or hash; keys are not negative."""
+    both = mix(first.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + second.view(np.uint64)
+    return (mix(both) >> np.uint64(1)).view(np.int64)
+
+
 def _tokens(texts: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
     for text in text_bytes(texts):
-        yield np.append(hasher(text), END)
+        yield np.append(hasher(text) | HASHED, END)
 
 
-def _counted(texts: DataFrame, keys_of) -> DataFrame:
-    """How often each key occurs: ``key`` and ``n``; ``keys_of`` maps the tokens of a text to keys."""
-    hasher = WordHasher.between_spaces()
+def _counted(texts: DataFrame, totals, *keys: str) -> DataFrame:
+    """How often something occurs in all texts: ``keys`` and ``n``.
 
-    def totals(parts: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n, pa.int64())], ["key", "n"])
+    ``totals`` gives these columns for an array with the tokens of some texts, one after the other.
+    """
+    hasher = WordHasher.between_spaces()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in batches:
             for tokens in _tokens(batch.column(0), hasher):
-                parts.append(keys_of(tokens))
+                parts.append(tokens)
                 held += len(tokens)
                 if held >= COUNTED_TOKENS:
-                    yield totals(parts)
+                    yield _batch([*keys, "n"], totals(np.concatenate(parts)))
                     parts, held = [], 0
         if parts:
-            yield totals(parts)
+            yield _batch([*keys, "n"], totals(np.concatenate(parts)))
+
+    schema = ", ".join(f"{k} long" for k in (*keys, "n"))
+    return texts.mapInArrow(count, schema).groupBy(*keys).agg(F.sum("n").alias("n"))
+
 
-    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def _batch(names: list[str], columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+
+
+def _word_totals(tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+    keys, n = np.unique(tokens, return_counts=True)
+    return keys.view(np.int64), n
+
+
+def _pair_totals(tokens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First words, second words and counts of the pairs inside texts; ``at`` has the tokens' places."""
+    inside = tokens[:-1] != END
+    a, b = at[:-1][inside], at[1:][inside]
+    both = (a >= 0) & (b >= 0)
+    keys, n = np.unique((a[both] << 32) + b[both], return_counts=True)
+    a, b = a[~both], b[~both]
+    _, one, m = np.unique(pair_keys(a, b), return_index=True, return_counts=True)
+    return np.concatenate([keys >> 32, a[one]]), np.concatenate([keys & 0xFFFFFFFF, b[one]]), np.concatenate([n, m])
 
 
 def _types_by_count() -> list[Column]:
     return [F.count_if(F.col("n") == c).alias(f"n{c}") for c in range(1, DISCOUNTED + 2)]
 
 
-def train(texts: DataFrame) -> tuple[Katz, DataFrame]:
-    """The model of a table with the column ``text``, and the counts of all its words."""
+def _with_rare(pairs: DataFrame, side: str, table: DataFrame, name: str) -> DataFrame:
+    """``pairs`` with the value of the rare word on one side from ``table``, as ``name``.
+
+    Frequent words get null: their values are in every task, and they would be hot keys here.
+    """
+    values = table.select(F.col("key").alias(side), F.col("value").cast("double").alias(name))
+    rare = pairs.where(F.col(side) < 0).join(values, side, "left")
+    return rare.unionByName(pairs.where(F.col(side) >= 0).withColumn(name, F.lit(None).cast("double")))
+
+
+def _values(batch: pa.RecordBatch, side: str, name: str, frequent: np.ndarray) -> np.ndarray:
+    """The value of the word on one side of each pair, whether it is frequent or rare."""
+    at = batch.column(side).to_numpy()
+    values = batch.column(name).to_numpy(zero_copy_only=False).astype(float)
+    values[at >= 0] = frequent[at[at >= 0]]
+    return values
+
+
+def train(texts: DataFrame, min_share: float = MIN_SHARE) -> tuple[Katz, DataFrame]:
+    """The model of a table with the column ``text``: its frequent part, and the table of all the rest.
+
+    The table has ``key``, ``n`` (the count of a word, null for a pair) and ``weight``. ``min_share``
+    only decides what is kept where; scores do not depend on it.
+    """
     watch = Observation()
     sums = F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("types")
-    counts = saved(_counted(texts, lambda tokens: tokens).observe(watch, *sums, *_types_by_count()), "word-counts")
+    counts = saved(_counted(texts, _word_totals, "key").observe(watch, *sums, *_types_by_count()), "word-counts")
     seen = watch.get
     total, types = seen["total"], seen["types"]
     factors = good_turing([seen[f"n{c}"] for c in range(1, DISCOUNTED + 2)])
@@ -127,46 +183,65 @@ def train(texts: DataFrame) -> tuple[Katz, DataFrame]:
     unknown = max(1 - (known + rest) / total, 0.5 / (total + 1)) if total else 1.0
     factors = factors * ((1 - unknown) * total / (known + rest) if total else 1.0)
 
-    least = max(1, math.ceil(MIN_SHARE * total))
+    least = max(MIN_PAIR, math.ceil(min_share * total))
     frequent = counts.where(F.col("n") >= least).toArrow()
-    words = frequent["key"].to_numpy().view(np.uint64)
+    words, often = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(words)
-    words, often = words[order], frequent["n"].to_numpy()[order]
-    shared = texts.sparkSession.sparkContext.broadcast(words)
-
-    def pairs_of(tokens: np.ndarray) -> np.ndarray:
-        at = _find(shared.value, tokens)
-        both = (at[:-1] >= 0) & (at[1:] >= 0)
-        # A pair with a rare word is rare: it only counts for the discounts, under a negative key.
-        mixed = tokens[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ tokens[1:] | np.uint64(1 << 63)
-        return np.where(both, ((at[:-1] << 32) + at[1:]).astype(np.uint64), mixed)
+    none = np.zeros(0)
+    model = Katz(total, types, words[order], often[order], factors, unknown, least, none, none.astype(np.int64), none)
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     watch = Observation()
-    pairs = _counted(texts, pairs_of).observe(watch, *_types_by_count())
-    kept = saved(pairs.where((F.col("key") >= 0) & (F.col("n") >= least)), "word-pairs").toArrow()
+    pairs = _counted(texts, lambda tokens: _pair_totals(tokens, shared.value.places(tokens)), "a", "b").observe(watch, *_types_by_count())
+    pairs = saved(pairs.where(F.col("n") >= MIN_PAIR), "word-pairs")
     seen = watch.get
     pair_factors = good_turing([seen[f"n{c}"] for c in range(1, DISCOUNTED + 2)])
-    keys, n = kept["key"].to_numpy(), kept["n"].to_numpy()
-    order = np.argsort(keys)
-    keys, n = keys[order], n[order]
-    first, second = keys >> 32, keys & 0xFFFFFFFF
-    model = Katz(total, types, words, often, factors, unknown, keys, np.zeros(0), np.zeros(0))
-    # One more occurrence of each first word is set aside, so that something is left to back off to.
-    share = pair_factors[np.minimum(n, DISCOUNTED + 1)] * n / (often[first] + 1)
-    single = 10 ** model.alone(often)
-    left = 1 - np.bincount(first, share, len(words))
-    unseen = 1 - np.bincount(first, single[second], len(words))
-    model.pair_scores = np.log10(share)
-    model.backoff = np.log10(np.maximum(left, 1e-12) / np.maximum(unseen, 1e-12))
-    return model, counts
-
-
-def score_texts(docs: DataFrame, model: Katz, counts: DataFrame) -> DataFrame:
+    rare = counts.where(F.col("n") < least)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        katz = shared.value
+        for batch in batches:
+            n = batch.column("n").to_numpy()
+            before, after = (_values(batch, s, f"n_{s}", katz.counts) for s in "ab")
+            # One more occurrence of each first word is set aside, so that something is left to back off to.
+            share = pair_factors[np.minimum(n, DISCOUNTED + 1)] * n / (before + 1)
+            yield _batch(["a", "b", "n", "share", "single"], [*(batch.column(c) for c in "abn"), share, 10 ** katz.alone(after.astype(np.int64))])
+
+    values = rare.select("key", F.col("n").alias("value"))
+    counted = _with_rare(_with_rare(pairs, "a", values, "n_a"), "b", values, "n_b")
+    weighed = saved(counted.mapInArrow(weigh, "a long, b long, n long, share double, single double"), "pair-shares")
+    left, unseen = (F.greatest(1 - F.sum(c), F.lit(1e-12)) for c in ("share", "single"))
+    backoff = saved(weighed.groupBy(F.col("a").alias("key")).agg(F.log10(left / unseen).alias("value")), "backoff-weights")
+    known = backoff.where("key >= 0").toArrow()
+    weights = np.zeros(len(model.words))
+    weights[known["key"].to_numpy()] = known["value"].to_numpy()
+    backs = texts.sparkSession.sparkContext.broadcast(weights)
+
+    def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, share, single = (batch.column(c).to_numpy() for c in ("a", "b", "share", "single"))
+            gains = np.log10(share) - np.log10(single) - _values(batch, "a", "back", backs.value)
+            yield _batch(["key", "n", "weight"], [pair_keys(a, b), batch.column("n"), gains])
+
+    rare_backs = backoff.where("key < 0")
+    gains = saved(_with_rare(weighed, "a", rare_backs, "back").mapInArrow(gain, "key long, n long, weight double"), "pair-gains")
+    best = gains.where(F.col("n") >= least).toArrow()
+    order = np.argsort(best["key"].to_numpy())
+    model = replace(
+        model, weights=weights + model.alone(model.counts), pairs=best["key"].to_numpy()[order], gains=best["weight"].to_numpy()[order]
+    )
+    share = F.element_at(F.array(*map(F.lit, factors.tolist())), (F.least("n", F.lit(DISCOUNTED + 1)) + 1).cast("int")) * F.col("n") / max(1, total)
+    rare_words = rare.join(rare_backs, "key", "left").select("key", "n", (F.log10(share) + F.coalesce("value", F.lit(0.0))).alias("weight"))
+    rare_pairs = gains.where(F.col("n") < least).select("key", F.lit(None).cast("long").alias("n"), "weight")
+    return model, rare_words.union(rare_pairs)
+
+
+def score_texts(docs: DataFrame, model: Katz, rest: DataFrame) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every row of ``docs``.
 
-    Tokens are the words between white space, A-Z as a-z, and an end. ``score`` is the log10
-    probability of the text, ``base_score`` that by add-one counts of single words. A null or
-    blank text is just an end. Repeated rows give repeated results.
+    ``model`` and ``rest`` come from ``train``. Tokens are the words between white space, A-Z as
+    a-z, and an end. ``score`` is the log10 probability of the text, ``base_score`` that by add-one
+    counts of single words. A null or blank text is just an end. Repeated rows give repeated results.
     """
     hasher = WordHasher.between_spaces()
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -174,49 +249,43 @@ def score_texts(docs: DataFrame, model: Katz, counts: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         katz = shared.value
-        base_of, alone_of = np.log10(katz.counts + 1.0) - norm, katz.alone(katz.counts)
+        base_of = np.log10(katz.counts + 1.0) - norm
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                rows = batch.slice(start, 1000)
-                sums, words, times = [], [], []
-                for tokens in _tokens(rows.column(1), hasher):
+            for start in range(0, len(batch), 200):
+                rows = batch.slice(start, 200)
+                sums, keys, times = [], [], []
+                for tokens in _tokens(rows.column(2), hasher):
                     at = katz.places(tokens)
-                    before = np.append(-1, at[:-1])  # nothing stands before the first word
-                    pair = _find(katz.pairs, np.where((at >= 0) & (before >= 0), (before << 32) + at, -1))
-                    backs = (pair < 0) & (before >= 0)
-                    alone = (pair < 0) & (at >= 0)
-                    score = katz.pair_scores[pair[pair >= 0]].sum() + katz.backoff[before[backs]].sum() + alone_of[at[alone]].sum()
-                    known = at[at >= 0]
-                    sums.append((len(tokens), len(known), base_of[known].sum(), score))
-                    rare, n = np.unique(tokens[at < 0], return_counts=True)
-                    words.append(rare.view(np.int64))
+                    known, pairs = at[at >= 0], pair_keys(at[:-1], at[1:])
+                    hit = _find(katz.pairs, pairs)
+                    sums.append((len(tokens), base_of[known].sum(), katz.weights[known].sum() + katz.gains[hit[hit >= 0]].sum()))
+                    rare, n = np.unique(np.concatenate([at[at < 0], pairs[hit < 0]]), return_counts=True)
+                    keys.append(rare)
                     times.append(n)
-                offsets = pa.array(np.cumsum([0, *map(len, words)]), pa.int32())
-                columns = [pa.array(c, k) for c, k in zip(zip(*sums), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x), pa.int64())) for x in (words, times)]
-                yield pa.RecordBatch.from_arrays([rows.column(0), *columns, *lists], names)
-
-    names = ["doc_id", "n_tokens", "n_frequent", "base", "part", "words", "times"]
+                # One row for each text with its frequent part, then one for each rare word or pair in it.
+                n_tokens, base, part = (np.array(c) for c in zip(*sums))
+                yield _batch(names, [rows.column(0), rows.column(1), rows.column(1), n_tokens, base, part])
+                owner = pa.array(np.repeat(np.arange(len(rows)), [len(k) for k in keys]))
+                empty = pa.nulls(len(owner), pa.float64())
+                yield _batch(names, [rows.column(0).take(owner), rows.column(1).take(owner), np.concatenate(keys), np.concatenate(times), empty, empty])
+
+    names = ["doc_id", "row", "key", "times", "base", "part"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens long, n_frequent long, base double, part double, words array<long>, times array<long>"
-    halves = saved(docs.select("doc_id", "text").mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()), "frequent-scores")
-
-    rare = halves.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", F.col("w.words").alias("key"), F.col("w.times").alias("times"))
-    n = F.coalesce("n", F.lit(0))
-    share = F.element_at(F.array(*map(F.lit, model.factors.tolist())), (F.least(n, F.lit(DISCOUNTED + 1)) + 1).cast("int")) * n / max(1, model.total)
-    alone = F.log10(F.when(n > 0, share).otherwise(model.unknown))
-    joined = rare.join(counts.where(F.col("n") < max(1, math.ceil(MIN_SHARE * model.total))), "key", "left")
-    sums = joined.groupBy("row").agg(
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("n_rare"),
-        F.sum(F.col("times") * (F.log10(n + 1.0) - norm)).alias("rare_base"),
-        F.sum(F.col("times") * alone).alias("rare_part"),
-    )
-    return halves.drop("words", "times").join(sums, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-        (F.col("part") + F.coalesce("rare_part", F.lit(0.0))).alias("score"),
+    numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
+    parts = numbered.mapInArrow(read, f"doc_id {kind}, row long, key long, times long, base double, part double")
+    is_text, is_word = F.col("base").isNotNull(), F.col("key") < 0
+    n, times, none = F.coalesce("n", F.lit(0)), F.col("times"), F.lit(0.0)
+    n_tokens = F.sum(F.when(is_text, times).otherwise(0))
+    return (
+        parts.join(rest, "key", "left")
+        .groupBy("row", "doc_id")
+        .agg(
+            n_tokens.alias("n_tokens"),
+            (n_tokens - F.sum(F.when(is_word & (n == 0), times).otherwise(0))).alias("n_known"),
+            F.sum(F.coalesce("base", F.when(is_word, times * (F.log10(n + 1.0) - norm)), none)).alias("base_score"),
+            F.sum(F.coalesce("part", times * F.col("weight"), F.when(is_word, times * math.log10(model.unknown)), none)).alias("score"),
+        )
+        .drop("row")
     )
 
 
@@ -224,7 +293,7 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every document by a model of those that are not held out (a seventh, by hash of the id)."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
-    model, counts = train(docs.where(~held_out).select("text"))
-    return score_texts(docs, model, counts).select(
+    model, rest = train(docs.where(~held_out).select("text"))
+    return score_texts(docs, model, rest).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -89,10 +89,15 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A key for each pair of words, each given by its place or hash; keys are not negative."""
+def pair_keys(first: np.ndarray, second: np.ndarray, frequent: int) -> np.ndarray:
+    """A key for each pair of words, each given by its place or hash; keys are not negative.
+
+    Most pairs are of two of the ``frequent`` words. Their places make a small number, which takes
+    less room in a shuffle than a hash does.
+    """
     both = mix(first.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + second.view(np.uint64)
-    return (mix(both) >> np.uint64(1)).view(np.int64)
+    hashed = (mix(both) >> np.uint64(2) | np.uint64(1 << 62)).view(np.int64)
+    return np.where((first | second) >= 0, first * frequent + second, hashed)
 
 
 def _tokens(texts: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
@@ -132,15 +137,18 @@ def _word_totals(tokens: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys.view(np.int64), n
 
 
-def _pair_totals(tokens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """First words, second words and counts of the pairs inside texts; ``at`` has the tokens' places."""
+def _pair_totals(tokens: np.ndarray, at: np.ndarray, frequent: int) -> tuple[np.ndarray, ...]:
+    """First words, second words and counts of the pairs inside texts; ``at`` has the tokens' places.
+
+    A pair of two frequent words stands as its key and 0.
+    """
     inside = tokens[:-1] != END
     a, b = at[:-1][inside], at[1:][inside]
     both = (a >= 0) & (b >= 0)
-    keys, n = np.unique((a[both] << 32) + b[both], return_counts=True)
+    keys, n = np.unique(pair_keys(a[both], b[both], frequent), return_counts=True)
     a, b = a[~both], b[~both]
-    _, one, m = np.unique(pair_keys(a, b), return_index=True, return_counts=True)
-    return np.concatenate([keys >> 32, a[one]]), np.concatenate([keys & 0xFFFFFFFF, b[one]]), np.concatenate([n, m])
+    _, one, m = np.unique(pair_keys(a, b, frequent), return_index=True, return_counts=True)
+    return np.concatenate([keys, a[one]]), np.concatenate([np.zeros_like(keys), b[one]]), np.concatenate([n, m])
 
 
 def _types_by_count() -> list[Column]:
@@ -192,8 +200,13 @@ def train(texts: DataFrame, min_share: float = MIN_SHARE) -> tuple[Katz, DataFra
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     watch = Observation()
-    pairs = _counted(texts, lambda tokens: _pair_totals(tokens, shared.value.places(tokens)), "a", "b").observe(watch, *_types_by_count())
-    pairs = saved(pairs.where(F.col("n") >= MIN_PAIR), "word-pairs")
+    size = len(words)
+    pairs = _counted(texts, lambda tokens: _pair_totals(tokens, shared.value.places(tokens), size), "a", "b")
+    kept = pairs.observe(watch, *_types_by_count()).where(F.col("n") >= MIN_PAIR)
+    frequent_pair = (F.col("a") >= 0) & (F.col("b") >= 0)
+    second = F.when(frequent_pair, F.col("a") % max(1, size)).otherwise(F.col("b"))
+    first = F.when(frequent_pair, F.expr(f"a div {max(1, size)}")).otherwise(F.col("a"))
+    pairs = saved(kept.select(first.alias("a"), second.alias("b"), "n"), "word-pairs")
     seen = watch.get
     pair_factors = good_turing([seen[f"n{c}"] for c in range(1, DISCOUNTED + 2)])
     rare = counts.where(F.col("n") < least)
@@ -209,7 +222,7 @@ def train(texts: DataFrame, min_share: float = MIN_SHARE) -> tuple[Katz, DataFra
 
     values = rare.select("key", F.col("n").alias("value"))
     counted = _with_rare(_with_rare(pairs, "a", values, "n_a"), "b", values, "n_b")
-    weighed = saved(counted.mapInArrow(weigh, "a long, b long, n long, share double, single double"), "pair-shares")
+    weighed = counted.mapInArrow(weigh, "a long, b long, n long, share double, single double")
     left, unseen = (F.greatest(1 - F.sum(c), F.lit(1e-12)) for c in ("share", "single"))
     backoff = saved(weighed.groupBy(F.col("a").alias("key")).agg(F.log10(left / unseen).alias("value")), "backoff-weights")
     known = backoff.where("key >= 0").toArrow()
@@ -221,7 +234,7 @@ def train(texts: DataFrame, min_share: float = MIN_SHARE) -> tuple[Katz, DataFra
         for batch in batches:
             a, b, share, single = (batch.column(c).to_numpy() for c in ("a", "b", "share", "single"))
             gains = np.log10(share) - np.log10(single) - _values(batch, "a", "back", backs.value)
-            yield _batch(["key", "n", "weight"], [pair_keys(a, b), batch.column("n"), gains])
+            yield _batch(["key", "n", "weight"], [pair_keys(a, b, size), batch.column("n"), gains])
 
     rare_backs = backoff.where("key < 0")
     gains = saved(_with_rare(weighed, "a", rare_backs, "back").mapInArrow(gain, "key long, n long, weight double"), "pair-gains")
@@ -256,7 +269,7 @@ def score_texts(docs: DataFrame, model: Katz, rest: DataFrame) -> DataFrame:
                 sums, keys, times = [], [], []
                 for tokens in _tokens(rows.column(2), hasher):
                     at = katz.places(tokens)
-                    known, pairs = at[at >= 0], pair_keys(at[:-1], at[1:])
+                    known, pairs = at[at >= 0], pair_keys(at[:-1], at[1:], len(katz.words))
                     hit = _find(katz.pairs, pairs)
                     sums.append((len(tokens), base_of[known].sum(), katz.weights[known].sum() + katz.gains[hit[hit >= 0]].sum()))
                     rare, n = np.unique(np.concatenate([at[at < 0], pairs[hit < 0]]), return_counts=True)

@@ -37,8 +37,10 @@ DISCOUNTED = 5
 HASHED = np.uint64(1 << 63)
 # The token after the last word of a text; no word has this hash, but for a chance of 2**-63.
 END = np.uint64((1 << 64) - 1)
-# Tokens that a task counts at once.
+# Tokens that a task counts at once, tokens that it looks up at once, and rows that it hands over at once.
 COUNTED_TOKENS = 4_000_000
+LOOKED_UP = 250_000
+HANDED_OVER = 100_000
 
 
 def good_turing(types: list[int]) -> np.ndarray:
@@ -95,9 +97,10 @@ def pair_keys(first: np.ndarray, second: np.ndarray, frequent: int) -> np.ndarra
     Most pairs are of two of the ``frequent`` words. Their places make a small number, which takes
     less room in a shuffle than a hash does.
     """
-    both = mix(first.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + second.view(np.uint64)
-    hashed = (mix(both) >> np.uint64(2) | np.uint64(1 << 62)).view(np.int64)
-    return np.where((first | second) >= 0, first * frequent + second, hashed)
+    keys, rare = first * frequent + second, (first | second) < 0
+    both = mix(first[rare].view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + second[rare].view(np.uint64)
+    keys[rare] = (mix(both) >> np.uint64(2) | np.uint64(1 << 62)).view(np.int64)
+    return keys
 
 
 def _tokens(texts: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
@@ -112,6 +115,13 @@ def _counted(texts: DataFrame, totals, *keys: str) -> DataFrame:
     """
     hasher = WordHasher.between_spaces()
 
+    def handed_over(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        tokens = np.concatenate(parts)
+        parts.clear()
+        counts = _batch([*keys, "n"], totals(tokens))
+        for start in range(0, len(counts), HANDED_OVER):
+            yield counts.slice(start, HANDED_OVER)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in batches:
@@ -119,10 +129,10 @@ def _counted(texts: DataFrame, totals, *keys: str) -> DataFrame:
                 parts.append(tokens)
                 held += len(tokens)
                 if held >= COUNTED_TOKENS:
-                    yield _batch([*keys, "n"], totals(np.concatenate(parts)))
-                    parts, held = [], 0
+                    yield from handed_over(parts)
+                    held = 0
         if parts:
-            yield _batch([*keys, "n"], totals(np.concatenate(parts)))
+            yield from handed_over(parts)
 
     schema = ", ".join(f"{k} long" for k in (*keys, "n"))
     return texts.mapInArrow(count, schema).groupBy(*keys).agg(F.sum("n").alias("n"))
@@ -137,16 +147,23 @@ def _word_totals(tokens: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys.view(np.int64), n
 
 
-def _pair_totals(tokens: np.ndarray, at: np.ndarray, frequent: int) -> tuple[np.ndarray, ...]:
-    """First words, second words and counts of the pairs inside texts; ``at`` has the tokens' places.
+def _pair_totals(tokens: np.ndarray, katz: Katz) -> tuple[np.ndarray, ...]:
+    """First words, second words and counts of the pairs inside texts.
 
     A pair of two frequent words stands as its key and 0.
     """
-    inside = tokens[:-1] != END
-    a, b = at[:-1][inside], at[1:][inside]
-    both = (a >= 0) & (b >= 0)
-    keys, n = np.unique(pair_keys(a[both], b[both], frequent), return_counts=True)
-    a, b = a[~both], b[~both]
+    frequent, keys, firsts, seconds = len(katz.words), [], [], []
+    for start in range(0, len(tokens), LOOKED_UP):
+        piece = tokens[start : start + LOOKED_UP + 1]
+        at = katz.places(piece)
+        inside = piece[:-1] != END
+        a, b = at[:-1][inside], at[1:][inside]
+        both = (a | b) >= 0
+        keys.append(pair_keys(a[both], b[both], frequent))
+        firsts.append(a[~both])
+        seconds.append(b[~both])
+    keys, n = np.unique(np.concatenate(keys), return_counts=True)
+    a, b = np.concatenate(firsts), np.concatenate(seconds)
     _, one, m = np.unique(pair_keys(a, b, frequent), return_index=True, return_counts=True)
     return np.concatenate([keys, a[one]]), np.concatenate([np.zeros_like(keys), b[one]]), np.concatenate([n, m])
 
@@ -201,7 +218,7 @@ def train(texts: DataFrame, min_share: float = MIN_SHARE) -> tuple[Katz, DataFra
 
     watch = Observation()
     size = len(words)
-    pairs = _counted(texts, lambda tokens: _pair_totals(tokens, shared.value.places(tokens), size), "a", "b")
+    pairs = _counted(texts, lambda tokens: _pair_totals(tokens, shared.value), "a", "b")
     kept = pairs.observe(watch, *_types_by_count()).where(F.col("n") >= MIN_PAIR)
     frequent_pair = (F.col("a") >= 0) & (F.col("b") >= 0)
     second = F.when(frequent_pair, F.col("a") % max(1, size)).otherwise(F.col("b"))

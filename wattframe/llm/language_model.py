@@ -58,19 +58,47 @@ def good_turing(types: list[int]) -> np.ndarray:
     return factors
 
 
+class Lookup:
+    """Finds 64-bit keys among many: keys of one slot stand in a short run."""
+
+    def __init__(self, keys: np.ndarray):
+        self.shift = np.uint64(64 - max(1, len(keys).bit_length()))
+        slots = self._slots(keys)
+        self.order = np.argsort(slots)
+        self.keys = keys[self.order]
+        ends = np.cumsum(np.bincount(slots, minlength=1 << (64 - int(self.shift))))
+        self.starts = np.concatenate([[0], ends]).astype(np.int32)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).view(np.int64)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key stands in ``self.keys``, or -1."""
+        slots, found = self._slots(keys), np.full(len(keys), -1)
+        at, end = self.starts[slots], self.starts[slots + 1]
+        left = np.flatnonzero(at < end)
+        at, end, keys = at[left], end[left], keys[left]
+        while len(left):
+            hit = self.keys[at] == keys
+            found[left[hit]] = at[hit]
+            more = ~hit & (at + 1 < end)
+            left, at, end, keys = left[more], at[more] + 1, end[more], keys[more]
+        return found
+
+
 @dataclass
 class Katz:
-    """What every task knows of the model: its totals, and frequent words and pairs in sorted arrays."""
+    """What every task knows of the model: its totals, and frequent words and pairs."""
 
     total: int  # training tokens
     types: int  # distinct training tokens
-    words: np.ndarray  # hashes of frequent words
+    words: Lookup  # hashes of frequent words, in the order of the arrays below
     counts: np.ndarray
     factors: np.ndarray  # Good-Turing factors of single words
     unknown: float  # probability of the class of unknown words
     least: int  # the count from which words and pairs are frequent
     weights: np.ndarray  # log10 of each frequent word's probability and backoff weight, added up
-    pairs: np.ndarray  # keys of frequent pairs
+    pairs: Lookup  # keys of frequent pairs
     gains: np.ndarray  # what each of them adds to a score
 
     def alone(self, counts: np.ndarray) -> np.ndarray:
@@ -80,17 +108,10 @@ class Katz:
 
     def places(self, tokens: np.ndarray) -> np.ndarray:
         """Where frequent words stand in the arrays; the others keep their (negative) hashes."""
-        at = _find(self.words, tokens)
+        at = self.words(tokens)
         return np.where(at >= 0, at, tokens.view(np.int64))
 
 
-def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    if not len(table):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, at, -1)
-
-
 def pair_keys(first: np.ndarray, second: np.ndarray, frequent: int) -> np.ndarray:
     """A key for each pair of words, each given by its place or hash; keys are not negative.
 
@@ -152,7 +173,7 @@ def _pair_totals(tokens: np.ndarray, katz: Katz) -> tuple[np.ndarray, ...]:
 
     A pair of two frequent words stands as its key and 0.
     """
-    frequent, keys, firsts, seconds = len(katz.words), [], [], []
+    frequent, keys, firsts, seconds = len(katz.counts), [], [], []
     for start in range(0, len(tokens), LOOKED_UP):
         piece = tokens[start : start + LOOKED_UP + 1]
         at = katz.places(piece)
@@ -211,9 +232,8 @@ def train(texts: DataFrame, min_share: float = MIN_SHARE) -> tuple[Katz, DataFra
     least = max(MIN_PAIR, math.ceil(min_share * total))
     frequent = counts.where(F.col("n") >= least).toArrow()
     words, often = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    order = np.argsort(words)
-    none = np.zeros(0)
-    model = Katz(total, types, words[order], often[order], factors, unknown, least, none, none.astype(np.int64), none)
+    found, none = Lookup(words), np.zeros(0)
+    model = Katz(total, types, found, often[found.order], factors, unknown, least, none, Lookup(none.astype(np.int64)), none)
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     watch = Observation()
@@ -243,7 +263,7 @@ def train(texts: DataFrame, min_share: float = MIN_SHARE) -> tuple[Katz, DataFra
     left, unseen = (F.greatest(1 - F.sum(c), F.lit(1e-12)) for c in ("share", "single"))
     backoff = saved(weighed.groupBy(F.col("a").alias("key")).agg(F.log10(left / unseen).alias("value")), "backoff-weights")
     known = backoff.where("key >= 0").toArrow()
-    weights = np.zeros(len(model.words))
+    weights = np.zeros(size)
     weights[known["key"].to_numpy()] = known["value"].to_numpy()
     backs = texts.sparkSession.sparkContext.broadcast(weights)
 
@@ -256,16 +276,43 @@ def train(texts: DataFrame, min_share: float = MIN_SHARE) -> tuple[Katz, DataFra
     rare_backs = backoff.where("key < 0")
     gains = saved(_with_rare(weighed, "a", rare_backs, "back").mapInArrow(gain, "key long, n long, weight double"), "pair-gains")
     best = gains.where(F.col("n") >= least).toArrow()
-    order = np.argsort(best["key"].to_numpy())
-    model = replace(
-        model, weights=weights + model.alone(model.counts), pairs=best["key"].to_numpy()[order], gains=best["weight"].to_numpy()[order]
-    )
+    found = Lookup(best["key"].to_numpy())
+    model = replace(model, weights=weights + model.alone(model.counts), pairs=found, gains=best["weight"].to_numpy()[found.order])
     share = F.element_at(F.array(*map(F.lit, factors.tolist())), (F.least("n", F.lit(DISCOUNTED + 1)) + 1).cast("int")) * F.col("n") / max(1, total)
     rare_words = rare.join(rare_backs, "key", "left").select("key", "n", (F.log10(share) + F.coalesce("value", F.lit(0.0))).alias("weight"))
     rare_pairs = gains.where(F.col("n") < least).select("key", F.lit(None).cast("long").alias("n"), "weight")
     return model, rare_words.union(rare_pairs)
 
 
+def _score_parts(texts: list[np.ndarray], katz: Katz) -> tuple[np.ndarray, ...]:
+    """What the frequent words and pairs of some texts, given as tokens, add to their scores, and all the rest.
+
+    Returns two sums for each text (base score without its constant, score), then for each rare
+    word or pair in a text that text's number, the key, and how often it is there.
+    """
+    tokens, owner = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    at = katz.places(tokens)
+    known = at >= 0
+    pairs = pair_keys(at[:-1], at[1:], len(katz.counts))
+    inside = tokens[:-1] != END
+    hit = np.full(len(pairs), -1)
+    hit[inside] = katz.pairs(pairs[inside])
+    found = hit >= 0
+    base = np.bincount(owner[known], np.log10(katz.counts[at[known]] + 1.0), len(texts))
+    part = np.bincount(owner[known], katz.weights[at[known]], len(texts)) + np.bincount(owner[:-1][found], katz.gains[hit[found]], len(texts))
+    # Side by side, so that the rest of each text stays together and can be sorted on its own.
+    both, rare = np.zeros((len(tokens), 2), np.int64), np.zeros((len(tokens), 2), bool)
+    both[:, 0], both[:-1, 1], rare[:, 0], rare[:-1, 1] = at, pairs, ~known, inside & ~found
+    keys, owner = both[rare], np.repeat(owner, 2)[rare.ravel()]
+    edges = np.searchsorted(owner, np.arange(len(texts) + 1))
+    for start, end in zip(edges[:-1], edges[1:]):
+        keys[start:end].sort()
+    first = np.ones(len(keys), bool)
+    first[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+    first = np.flatnonzero(first)
+    return base.astype(float), part.astype(float), owner[first], keys[first], np.diff(np.append(first, len(keys)))
+
+
 def score_texts(docs: DataFrame, model: Katz, rest: DataFrame) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every row of ``docs``.
 
@@ -279,25 +326,26 @@ def score_texts(docs: DataFrame, model: Katz, rest: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         katz = shared.value
-        base_of = np.log10(katz.counts + 1.0) - norm
         for batch in batches:
-            for start in range(0, len(batch), 200):
-                rows = batch.slice(start, 200)
-                sums, keys, times = [], [], []
-                for tokens in _tokens(rows.column(2), hasher):
-                    at = katz.places(tokens)
-                    known, pairs = at[at >= 0], pair_keys(at[:-1], at[1:], len(katz.words))
-                    hit = _find(katz.pairs, pairs)
-                    sums.append((len(tokens), base_of[known].sum(), katz.weights[known].sum() + katz.gains[hit[hit >= 0]].sum()))
-                    rare, n = np.unique(np.concatenate([at[at < 0], pairs[hit < 0]]), return_counts=True)
-                    keys.append(rare)
-                    times.append(n)
-                # One row for each text with its frequent part, then one for each rare word or pair in it.
-                n_tokens, base, part = (np.array(c) for c in zip(*sums))
-                yield _batch(names, [rows.column(0), rows.column(1), rows.column(1), n_tokens, base, part])
-                owner = pa.array(np.repeat(np.arange(len(rows)), [len(k) for k in keys]))
-                empty = pa.nulls(len(owner), pa.float64())
-                yield _batch(names, [rows.column(0).take(owner), rows.column(1).take(owner), np.concatenate(keys), np.concatenate(times), empty, empty])
+            start, texts, held = 0, [], 0
+            for end, tokens in enumerate(_tokens(batch.column(2), hasher), 1):
+                texts.append(tokens)
+                held += len(tokens)
+                if held >= LOOKED_UP or end == len(batch):
+                    yield from scored(batch.slice(start, end - start), texts, katz)
+                    start, texts, held = end, [], 0
+
+    def scored(rows: pa.RecordBatch, texts: list[np.ndarray], katz: Katz) -> Iterator[pa.RecordBatch]:
+        """One row for each text with its frequent part, then one for each rare word or pair in it."""
+        base, part, owner, keys, times = _score_parts(texts, katz)
+        n_tokens = np.array([len(t) for t in texts])
+        rare = np.bincount(owner, times * (keys < 0), len(texts))
+        yield _batch(names, [rows.column(0), rows.column(1), rows.column(1), n_tokens, base - (n_tokens - rare) * norm, part])
+        for start in range(0, len(keys), HANDED_OVER):
+            some = slice(start, start + HANDED_OVER)
+            at = pa.array(owner[some])
+            empty = pa.nulls(len(at), pa.float64())
+            yield _batch(names, [rows.column(0).take(at), rows.column(1).take(at), keys[some], times[some], empty, empty])
 
     names = ["doc_id", "row", "key", "times", "base", "part"]
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -248,18 +248,23 @@ def train(texts: DataFrame, min_share: float = MIN_SHARE) -> tuple[Katz, DataFra
     pair_factors = good_turing([seen[f"n{c}"] for c in range(1, DISCOUNTED + 2)])
     rare = counts.where(F.col("n") < least)
 
+    def shares(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each pair's second word after the first one, and that of it alone."""
+        katz, n = shared.value, batch.column("n").to_numpy()
+        before, after = (_values(batch, s, f"n_{s}", katz.counts) for s in "ab")
+        # One more occurrence of each first word is set aside, so that something is left to back off to.
+        share = pair_factors[np.minimum(n, DISCOUNTED + 1)] * n / (before + 1)
+        return share, 10 ** katz.alone(after.astype(np.int64))
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        katz = shared.value
         for batch in batches:
-            n = batch.column("n").to_numpy()
-            before, after = (_values(batch, s, f"n_{s}", katz.counts) for s in "ab")
-            # One more occurrence of each first word is set aside, so that something is left to back off to.
-            share = pair_factors[np.minimum(n, DISCOUNTED + 1)] * n / (before + 1)
-            yield _batch(["a", "b", "n", "share", "single"], [*(batch.column(c) for c in "abn"), share, 10 ** katz.alone(after.astype(np.int64))])
+            yield _batch(["a", "share", "single"], [batch.column("a"), *shares(batch)])
 
     values = rare.select("key", F.col("n").alias("value"))
-    counted = _with_rare(_with_rare(pairs, "a", values, "n_a"), "b", values, "n_b")
-    weighed = counted.mapInArrow(weigh, "a long, b long, n long, share double, single double")
+    has_rare, none = (F.col("a") < 0) | (F.col("b") < 0), F.lit(None).cast("double")
+    joined = _with_rare(_with_rare(pairs.where(has_rare), "a", values, "n_a"), "b", values, "n_b")
+    counted = saved(joined, "rare-pairs").unionByName(pairs.where(~has_rare).withColumns({"n_a": none, "n_b": none}))
+    weighed = counted.mapInArrow(weigh, "a long, share double, single double")
     left, unseen = (F.greatest(1 - F.sum(c), F.lit(1e-12)) for c in ("share", "single"))
     backoff = saved(weighed.groupBy(F.col("a").alias("key")).agg(F.log10(left / unseen).alias("value")), "backoff-weights")
     known = backoff.where("key >= 0").toArrow()
@@ -269,12 +274,12 @@ def train(texts: DataFrame, min_share: float = MIN_SHARE) -> tuple[Katz, DataFra
 
     def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b, share, single = (batch.column(c).to_numpy() for c in ("a", "b", "share", "single"))
+            (a, b), (share, single) = (batch.column(c).to_numpy() for c in "ab"), shares(batch)
             gains = np.log10(share) - np.log10(single) - _values(batch, "a", "back", backs.value)
             yield _batch(["key", "n", "weight"], [pair_keys(a, b, size), batch.column("n"), gains])
 
     rare_backs = backoff.where("key < 0")
-    gains = saved(_with_rare(weighed, "a", rare_backs, "back").mapInArrow(gain, "key long, n long, weight double"), "pair-gains")
+    gains = saved(_with_rare(counted, "a", rare_backs, "back").mapInArrow(gain, "key long, n long, weight double"), "pair-gains")
     best = gains.where(F.col("n") >= least).toArrow()
     found = Lookup(best["key"].to_numpy())
     model = replace(model, weights=weights + model.alone(model.counts), pairs=found, gains=best["weight"].to_numpy()[found.order])

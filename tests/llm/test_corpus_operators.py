@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattframe.llm.components import connected_components
-from wattframe.llm.language_model import good_turing, score_texts, train
+from wattframe.llm.language_model import Lookup, good_turing, score_texts, train
 from wattframe.llm.ngram_join import similar_groups
 from wattframe.llm.sharding import shard_documents
 from wattframe.llm.source_mixing import capped_targets, mixed, route
@@ -129,6 +129,18 @@ def test_language_model_equals_a_plain_one_wherever_its_parts_are_kept(documents
         assert r.score == pytest.approx(sum(math.log10(after(a, b)) for a, b in zip(["", *words], words)))
 
 
+def test_lookup_finds_exactly_the_keys_it_holds():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 2, 1000):
+        keys = np.unique(rng.integers(0, 1 << 62, size))
+        found = Lookup(keys)
+        asked = np.concatenate([keys, rng.integers(0, 1 << 62, 500)])
+        at = found(asked)
+        assert ((at >= 0) == np.isin(asked, keys)).all()
+        assert (found.keys[at[at >= 0]] == asked[at >= 0]).all()
+        assert (keys[found.order] == found.keys).all()
+
+
 def test_language_model_of_no_texts(documents):
     docs = documents(["a b", None])
     model, rest = train(docs.where("doc_id < 0").select("text"))

@@ -172,6 +172,14 @@ def match_trees(a: dict, b: dict) -> tuple[int, list[tuple[Path, Path]]]:
     return n, pairs
 
 
+def placed(path: Path, pairs: dict[Path, Path]) -> Path:
+    """Where a path of a page lies in the template; what has no partner stays below the nearest node that has one."""
+    for n in range(len(path), 0, -1):
+        if partner := pairs.get(path[:n]):
+            return (*partner, *path[n:])
+    return path
+
+
 def is_around(path: Path) -> bool:
     """Whether elements or names on the path say that this is no part of an article."""
     inside = False
@@ -218,7 +226,7 @@ def _outlines(pages: DataFrame) -> DataFrame:
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrapper``: the paths of the host's template, and which of them hold the article."""
+    """For each ``host`` the outline of its ``model`` page, and as ``slots`` what all its pages have at each path."""
     outlines = saved(_outlines(pages), "outlines")
     # The page with the first outline stands for the template; all others are aligned with it.
     models = saved(outlines.groupBy("host").agg(F.min("outline").alias("model")), "templates")
@@ -229,9 +237,9 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
             for host, outline, model in zip(*(c.to_pylist() for c in batch.columns)):
                 nodes = {tuple(p): rest for p, *rest in json.loads(outline)}
                 _, pairs = match_trees(_tree(nodes), _tree(tuple(n[0]) for n in json.loads(model)))
-                place = dict(pairs)
+                partners = dict(pairs)
                 for path, (digest, n, links) in nodes.items():
-                    rows.append((host, json.dumps(place.get(path, path)), digest, n, links))
+                    rows.append((host, json.dumps(placed(path, partners)), digest, n, links))
             columns = list(zip(*rows)) or [()] * 5
             kinds = (pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
@@ -242,7 +250,8 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
         F.count("*").alias("pages"), (F.min("digest") == F.max("digest")).alias("same"), F.sum("chars").alias("chars"), F.sum("links").alias("links")
     )
     fixed = (F.col("same") & (F.col("pages") > 1)).alias("fixed")
-    return slots.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list(F.struct("path", fixed, "chars", "links")))).alias("slots"))
+    known = slots.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list(F.struct("path", fixed, "chars", "links")))).alias("slots"))
+    return known.join(models, "host")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -256,25 +265,27 @@ def extract_text(pages: DataFrame) -> DataFrame:
     wrappers = saved(learn_wrappers(pages), "wrappers")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple[dict, set]] = {}
+        known: dict[tuple[str, str], tuple[dict, set]] = {}
         for batch in batches:
             texts = []
-            for page, slots in zip(batch.column(2), batch.column(3)):
-                page, slots = page.as_py() or "", slots.as_py() or "[]"
-                if slots not in known:
+            for page, *wrapper in zip(*batch.columns[2:]):
+                page, wrapper = page.as_py() or "", tuple(w.as_py() or "[]" for w in wrapper)
+                if wrapper not in known:
                     if len(known) > 1000:
                         known.clear()
-                    all_slots = [(tuple(json.loads(s["path"])), s["fixed"], s["chars"], s["links"]) for s in json.loads(slots)]
-                    known[slots] = _tree(s[0] for s in all_slots), set(article_paths(all_slots))
-                template, article = known[slots]
+                    model, slots = map(json.loads, wrapper)
+                    all_slots = [(tuple(json.loads(s["path"])), s["fixed"], s["chars"], s["links"]) for s in slots]
+                    # The same tree as in learning, in page order, so that every path finds its slot again.
+                    known[wrapper] = _tree(tuple(n[0]) for n in model), set(article_paths(all_slots))
+                template, article = known[wrapper]
                 found = blocks(page)
-                place = dict(match_trees(_tree(p for p, _, _ in found), template)[1])
-                texts.append("\n".join(t for p, t, _ in found if place.get(p, p) in article and not is_around(p)))
+                partners = dict(match_trees(_tree(p for p, _, _ in found), template)[1])
+                texts.append("\n".join(t for p, t, _ in found if placed(p, partners) in article and not is_around(p)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
     joined = pages.select("page_id", "url", "html", _host().alias("host")).join(wrappers, "host", "left")
-    return joined.select("page_id", "url", "html", "slots").mapInArrow(read, f"page_id {kind}, url string, text string")
+    return joined.select("page_id", "url", "html", "model", "slots").mapInArrow(read, f"page_id {kind}, url string, text string")
 
 
 def page_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,14 +192,16 @@ def is_around(path: Path) -> bool:
     return False
 
 
-def article_paths(slots: list[tuple[Path, bool, int, int]]) -> list[Path]:
-    """The paths that hold the article, from (path, same on all pages, characters, those in links)."""
-    rest = [s for s in slots if not is_around(s[0])]
-    marked = [s for s in rest if any(label.split()[0] in ARTICLE for label in s[0])]
-    if marked:
-        return [s[0] for s in marked]
+def article_paths(slots: list[tuple[Path, bool, int, int]]) -> tuple[set[Path], set[Path]]:
+    """The paths that hold the article, from (path, same on all pages, characters, those in links).
+
+    The first ones lie in an element for articles. The others hold it on pages that have none of these.
+    """
+    inside = [s for s in slots if not is_around(s[0])]
+    marked = {s[0] for s in inside if any(label.split()[0] in ARTICLE for label in s[0])}
+    rest = [s for s in inside if s[0] not in marked]
     varying = [s for s in rest if not s[1] and 2 * s[3] <= s[2]]
-    return [s[0] for s in varying or rest]
+    return marked, {s[0] for s in varying or rest}
 
 
 def _host():
@@ -265,7 +267,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     wrappers = saved(learn_wrappers(pages), "wrappers")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[tuple[str, str], tuple[dict, set]] = {}
+        known: dict[tuple[str, str], tuple[dict, set, set]] = {}
         for batch in batches:
             texts = []
             for page, *wrapper in zip(*batch.columns[2:]):
@@ -276,11 +278,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
                     model, slots = map(json.loads, wrapper)
                     all_slots = [(tuple(json.loads(s["path"])), s["fixed"], s["chars"], s["links"]) for s in slots]
                     # The same tree as in learning, in page order, so that every path finds its slot again.
-                    known[wrapper] = _tree(tuple(n[0]) for n in model), set(article_paths(all_slots))
-                template, article = known[wrapper]
+                    known[wrapper] = _tree(tuple(n[0]) for n in model), *article_paths(all_slots)
+                template, marked, others = known[wrapper]
                 found = blocks(page)
                 partners = dict(match_trees(_tree(p for p, _, _ in found), template)[1])
-                texts.append("\n".join(t for p, t, _ in found if placed(p, partners) in article and not is_around(p)))
+                inside = [(placed(p, partners), t) for p, t, _ in found if not is_around(p)]
+                texts.append("\n".join([t for p, t in inside if p in marked] or [t for p, t in inside if p in others]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()

@@ -99,7 +99,7 @@ def _katz(tokens, model):
     def after(first, word):
         if first == "":
             return alone(word)
-        kept = {b: discounts[min(n, 6)] * n / (seen[first] + 1) for (a, b), n in pairs.items() if a == first and n > 1}
+        kept = {b: discounts[min(n, 6)] * n / (seen[first] + 1) for (a, b), n in pairs.items() if a == first}
         if word in kept:
             return kept[word]
         return alone(word) * (1 - sum(kept.values())) / (1 - sum(map(alone, kept)))

@@ -4,8 +4,7 @@ A word's probability after another is its discounted share among the words seen
 pair is not in the model, the previous word's backoff weight scales the probability of the word
 alone. The weights are chosen so that the probabilities after each word sum to one exactly.
 Counts up to DISCOUNTED are reduced by Good-Turing estimates, and what single words lose goes to
-the one class of unknown words. A pair that was seen only once tells little and is left to the
-backoff; all others are in the model, so it grows with the corpus.
+the one class of unknown words. Every pair that was seen is in the model, so it grows with the corpus.
 
 The recursion ends after one step, so a text's score is a plain sum: for each word the logarithms of
 its probability and its backoff weight, and for each pair in the model its gain, which is what the
@@ -30,8 +29,6 @@ from wattframe.llm.words import WordHasher, mix, text_bytes
 from wattframe.sources.tables import table_path
 
 MIN_SHARE = 2e-7
-# How often a pair must be seen to be in the model.
-MIN_PAIR = 2
 DISCOUNTED = 5
 # Set in every token's hash, which makes it negative as a long; places in tables are not negative.
 HASHED = np.uint64(1 << 63)
@@ -229,7 +226,8 @@ def train(texts: DataFrame, min_share: float = MIN_SHARE) -> tuple[Katz, DataFra
     unknown = max(1 - (known + rest) / total, 0.5 / (total + 1)) if total else 1.0
     factors = factors * ((1 - unknown) * total / (known + rest) if total else 1.0)
 
-    least = max(MIN_PAIR, math.ceil(min_share * total))
+    # In a small corpus too, what was seen once stays in the tables.
+    least = max(2, math.ceil(min_share * total))
     frequent = counts.where(F.col("n") >= least).toArrow()
     words, often = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     found, none = Lookup(words), np.zeros(0)
@@ -239,11 +237,11 @@ def train(texts: DataFrame, min_share: float = MIN_SHARE) -> tuple[Katz, DataFra
     watch = Observation()
     size = len(words)
     pairs = _counted(texts, lambda tokens: _pair_totals(tokens, shared.value), "a", "b")
-    kept = pairs.observe(watch, *_types_by_count()).where(F.col("n") >= MIN_PAIR)
+    pairs = pairs.observe(watch, *_types_by_count())
     frequent_pair = (F.col("a") >= 0) & (F.col("b") >= 0)
     second = F.when(frequent_pair, F.col("a") % max(1, size)).otherwise(F.col("b"))
     first = F.when(frequent_pair, F.expr(f"a div {max(1, size)}")).otherwise(F.col("a"))
-    pairs = saved(kept.select(first.alias("a"), second.alias("b"), "n"), "word-pairs")
+    pairs = saved(pairs.select(first.alias("a"), second.alias("b"), "n"), "word-pairs")
     seen = watch.get
     pair_factors = good_turing([seen[f"n{c}"] for c in range(1, DISCOUNTED + 2)])
     rare = counts.where(F.col("n") < least)

@@ -12,7 +12,7 @@ from wattframe.llm.components import connected_components
 from wattframe.llm.language_model import Lookup, good_turing, score_texts, train
 from wattframe.llm.ngram_join import similar_groups
 from wattframe.llm.sharding import shard_documents
-from wattframe.llm.source_mixing import capped_targets, mixed, route
+from wattframe.llm.source_mixing import capped_targets, mixed, plan_mix, route
 from wattframe.llm.vector_search import top_matches, whole_weights
 
 
@@ -186,6 +186,21 @@ def test_mix_comes_near_its_targets_and_repeats_itself(documents):
     assert mixed(docs.where("doc_id < 0")).count() == 0
 
 
+def test_mix_finds_room_for_long_documents_and_goes_on_after_those_that_do_not_fit(spark):
+    # In this order 90 short documents come before a long one, and 5 equal rows after it.
+    rows = [(i << 52, 100) for i in range(90)] + [(90 << 52, 100_000)] + [(91 << 52, 90)] * 5 + [(i << 52, 100) for i in range(92, 1000)]
+    sized = spark.createDataFrame(rows, "order long, size long").withColumn("members", F.array(F.lit("a")))
+    for quota in (100_350, 109_000, 9_300, 50):
+        mix = plan_mix(sized, {"a": quota})
+        got = {(r.order >> 52): r.copies for r in mix.copies(sized, F.col("members"), F.col("order"), F.col("size")).collect()}
+        left, expected = quota, {}
+        places = [(i, 100_000 if i == 90 else 450 if i == 91 else 100) for i in range(1000)]
+        for place, words in sorted(places, key=lambda p: -p[1] if 10 * p[1] > quota else 0):
+            expected[place] = int(words <= left)
+            left -= words * expected[place]
+        assert got == expected
+
+
 def test_shards_are_even_and_keep_copies_together(documents):
     texts = [f"text {i} " + "x" * (i * 37 % 500) for i in range(2000)]
     texts += [f"copied {i % 40}" for i in range(400)] + ["the same " * 10] * 3000 + [None, "", "y" * 30000]

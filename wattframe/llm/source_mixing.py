@@ -5,7 +5,7 @@ the planner, so only the total size of each such membership pattern matters. A m
 routes words from patterns to the quotas of their sources: a pattern gives its words once for
 free, a second time at cost 1, a third time at cost 2 and so on, so repetition is spread as
 thinly as the quotas allow. The flow through a pattern is then turned into documents: all of them
-are taken as often as fits, and a seeded choice of them once more.
+are taken as often as fits, and a seeded choice of them once more, until no other one fits.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from wattframe.sources.tables import table_path
 MAX_REPEATS = 3
 WEIGHTS = (5, 2, 1)
 
+# Takes the documents of at most ``most`` words whose places are above ``after`` and up to ``upto``.
+TURN = "struct<after: long, upto: long, most: long>"
+
 SPACED_WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -110,18 +113,20 @@ class Mix:
 
     rules: DataFrame
 
-    def copies(self, docs: DataFrame, members: Column, order: Column) -> DataFrame:
+    def copies(self, docs: DataFrame, members: Column, order: Column, size: Column) -> DataFrame:
         """``docs`` with ``copies``: how often the mix takes each row, 0 to the most repeats.
 
         Only the small table of rules is joined; the documents stay where they are.
         """
-        keyed = docs.withColumns({"_key": F.to_json(F.struct(F.sort_array(members))), "_order": order})
+        keyed = docs.withColumns({"_key": F.to_json(F.struct(F.sort_array(members))), "_order": order, "_size": size})
         rule = self.rules.select(*(F.col(c).alias(f"_{c}") for c in self.rules.columns))
-        again = (F.col("_order") <= F.col("_last")) | F.array_contains("_more", F.col("_order"))
+        place = F.col("_order")
+        in_turn = F.exists("_turns", lambda t: (t.after.isNull() | (place > t.after)) & (place <= t.upto) & (F.col("_size") <= t.most))
+        again = F.array_contains("_also", place) | in_turn & ~F.array_contains("_never", place)
         return (
             keyed.join(F.broadcast(rule), "_key", "left")
             .withColumn("copies", (F.coalesce("_whole", F.lit(0)) + F.coalesce(again, F.lit(False)).cast("int")).cast("int"))
-            .drop("_key", "_order", "_whole", "_last", "_more")
+            .drop("_key", "_order", "_size", "_whole", "_also", "_turns", "_never")
         )
 
 
@@ -143,62 +148,74 @@ def plan_mix(sized: DataFrame, quotas: dict[str | None, float], repeats: int = M
     names = list(quotas)
     patterns = [([names.index(m) for m in row.members if m in quotas], row["size"]) for row in found]
     taken = route(patterns, [round(quotas[n]) for n in names], repeats)
-    rules = {row.key: {"key": row.key, "whole": 0, "last": None, "more": []} for row in found}
+    rules = {row.key: {"key": row.key, "whole": 0, "also": [], "turns": [], "never": []} for row in found}
     left = {}
     for row, words in zip(found, taken):
         if row["size"]:
             rules[row.key]["whole"], left[row.key] = divmod(words, row["size"])
-    _take_first(spark, sized, rules, left)
-    _fill_up(spark, sized, rules, left)
-    return Mix(small_table(spark, list(rules.values()), "key string, whole int, last long, more array<long>"))
-
-
-def _wanted(spark: SparkSession, rules: dict, left: dict) -> DataFrame:
-    rows = [{"key": k, "left": n, "last": rules[k]["last"], "more": rules[k]["more"]} for k, n in left.items() if n > 0]
-    return F.broadcast(small_table(spark, rows, "key string, left long, last long, more array<long>"))
-
-
-def _take_first(spark: SparkSession, sized: DataFrame, rules: dict, left: dict) -> None:
-    """Takes the documents of each pattern in seeded order for as long as they fit."""
-    # Sums by bucket find the bucket in which the limit lies; only its rows are put in order.
-    bucket = F.shiftright("order", 52).alias("bucket")
-    before = Window.partitionBy("key").orderBy("bucket")
-    sums = sized.groupBy("key", bucket).agg(F.sum("size").alias("words"))
-    edge = (
-        sums.withColumn("until", F.sum("words").over(before))
-        .join(_wanted(spark, rules, left), "key")
-        .where((F.col("until") > F.col("left")) & (F.col("until") - F.col("words") <= F.col("left")))
-        .groupBy("key")
-        .agg(F.min("bucket").alias("bucket"), F.min(F.col("left") - F.col("until") + F.col("words")).alias("room"))
-    )
-    edges = edge.collect()
-    limits = small_table(spark, [row.asDict() for row in edges], "key string, bucket long, room long")
-    inside = sized.select("key", "order", "size", bucket).join(F.broadcast(limits), ["key", "bucket"])
-    places = inside.groupBy("key", "room", "order").agg(F.sum("size").alias("words"))
-    so_far = F.sum("words").over(Window.partitionBy("key").orderBy("order"))
-    fits = places.withColumn("until", so_far).where("until <= room").groupBy("key").agg(F.max("order").alias("last"), F.max("until").alias("used"))
-    last = {row.key: row for row in fits.collect()}
-    for row in edges:
-        end = last.get(row.key)
-        rules[row.key]["last"] = end.last if end else max((row.bucket << 52) - 1, -(1 << 63))
-        left[row.key] = row.room - (end.used if end else 0)
-
-
-def _fill_up(spark: SparkSession, sized: DataFrame, rules: dict, left: dict, times: int = 4) -> None:
-    """Adds the longest other document that still fits, a few times over."""
-    for _ in range(times):
-        if not any(n > 0 for n in left.values()):
-            return
-        places = (
-            sized.join(_wanted(spark, rules, left), "key")
-            .where("size > 0 and size <= left and (last is null or `order` > last) and not array_contains(more, `order`)")
-            .groupBy("key", "left", "order")
-            .agg(F.sum("size").alias("size"))
+    _take_in_order(spark, sized, rules, left)
+    return Mix(small_table(spark, list(rules.values()), f"key string, whole int, also array<long>, turns array<{TURN}>, never array<long>"))
+
+
+def _take_in_order(spark: SparkSession, sized: DataFrame, rules: dict, left: dict) -> None:
+    """Takes documents of each pattern until no other one fits.
+
+    Documents of more than a tenth of the words wanted come first, from the longest on: later they
+    would find no room. The others follow in seeded order, each one that still fits.
+    Each turn leaves out what is longer than the room left, and takes the others up to the first one
+    that does not fit any more. Of the room, a turn mostly leaves a small part, so there are few turns.
+    """
+    # Equal rows have one place and are taken together.
+    places = sized.groupBy("key", "order").agg(F.sum("size").alias("words"), F.max("size").alias("size")).where("words > 0")
+    places = saved(places.withColumn("bucket", F.shiftright("order", 52)), "places")
+    repeated = not places.where("words > size").isEmpty()
+    short = {k: n // 10 for k, n in left.items()}
+    while open_ := [{"key": k, "room": n, "short": short[k], "also": rules[k]["also"]} for k, n in left.items() if n > short[k]]:
+        wanted = F.broadcast(small_table(spark, open_, "key string, room long, short long, also array<long>"))
+        long = places.join(wanted, "key").where("words > short and words <= room and not array_contains(also, `order`)")
+        best = long.groupBy("key").agg(F.max("words").alias("words"), F.max_by("order", F.struct("words", "order")).alias("order")).collect()
+        if not best:
+            break
+        for row in best:
+            rules[row.key]["also"].append(row.order)
+            left[row.key] -= row.words
+
+    after: dict[str, int | None] = dict.fromkeys(left)
+    while open_ := [{"key": k, "room": min(n, short[k]), "left": n, "after": after[k]} for k, n in left.items() if n > 0]:
+        wanted = F.broadcast(small_table(spark, open_, "key string, room long, left long, after long"))
+        fitting = places.join(wanted, "key").where("words <= room and (after is null or `order` > after)")
+        # Sums by bucket find the bucket in which the limit lies; only its rows are put in order.
+        sums = fitting.groupBy("key", "left", "bucket").agg(F.sum("words").alias("words"))
+        until = F.sum("words").over(Window.partitionBy("key").orderBy("bucket"))
+        over = F.col("until") > F.col("left")
+        found = sums.withColumn("until", until).groupBy("key").agg(
+            F.min(F.when(over, F.col("bucket"))).alias("bucket"), F.coalesce(F.max(F.when(~over, F.col("until"))), F.lit(0)).alias("used")
         )
-        best = places.where("size <= left").groupBy("key").agg(F.max(F.struct("size", "order")).alias("best"))
-        for row in best.collect():
-            rules[row.key]["more"].append(row.best.order)
-            left[row.key] -= row.best["size"]
+        edges = {row.key: row for row in found.collect()}
+        limits = [{"key": k, "bucket": e.bucket, "rest": left[k] - e.used} for k, e in edges.items() if e.bucket is not None]
+        last = {}
+        if limits:
+            inside = fitting.join(F.broadcast(small_table(spark, limits, "key string, bucket long, rest long")), ["key", "bucket"])
+            inside = inside.withColumn("until", F.sum("words").over(Window.partitionBy("key").orderBy("order"))).where("until <= rest")
+            last = {row.key: row for row in inside.groupBy("key").agg(F.max("order").alias("order"), F.max("until").alias("used")).collect()}
+        turns = []
+        for row in open_:
+            key, edge = row["key"], edges.get(row["key"])
+            if edge is None:  # nothing that is left fits
+                left[key] = 0
+                continue
+            end = last.get(key)
+            upto = (1 << 63) - 1 if edge.bucket is None else end.order if end else (edge.bucket << 52) - 1
+            rules[key]["turns"].append({"after": row["after"], "upto": upto, "most": row["room"]})
+            turns.append({**row, "upto": upto})
+            after[key] = upto
+            left[key] = 0 if edge.bucket is None else row["left"] - edge.used - (end.used if end else 0)
+        if repeated and turns:
+            # Rows that are short enough one by one, but not together.
+            taken = F.broadcast(small_table(spark, turns, "key string, room long, after long, upto long"))
+            too_long = "words > room and size <= room and (after is null or `order` > after) and `order` <= upto"
+            for row in places.join(taken, "key").where(too_long).select("key", "order").collect():
+                rules[row.key]["never"].append(row.order)
 
 
 def source_targets(sized: DataFrame) -> list[tuple[str | None, int, float]]:
@@ -221,7 +238,7 @@ def mixture_report(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFra
     mix = plan_mix(sized, {name: target for name, _, target in targets})
     rows = [{"name": n, "source_size": size, "target": target} for n, size, target in targets]
     sources = F.broadcast(small_table(spark, rows, "name string, source_size long, target double"))
-    taken = mix.copies(sized, F.col("members"), F.col("order"))
+    taken = mix.copies(sized, F.col("members"), F.col("order"), F.col("size"))
     return taken.join(sources, F.col("source").eqNullSafe(F.col("name")), "left").select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )
@@ -231,5 +248,5 @@ def mixed(docs: DataFrame, seed: int = 1) -> DataFrame:
     """The rows of ``docs`` that the mix takes, repeated as often as it takes them."""
     sized = _sized(docs, seed)
     mix = plan_mix(sized, {name: target for name, _, target in source_targets(sized)})
-    taken = mix.copies(docs, F.array("source"), _order(seed)).where("copies > 0")
+    taken = mix.copies(docs, F.array("source"), _order(seed), word_count()).where("copies > 0")
     return taken.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")

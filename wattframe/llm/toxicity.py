@@ -82,7 +82,7 @@ def features(text: str, lexicon: dict[str, float]) -> list[float]:
             else:
                 waiting.append(i)
     letters = max(1, len(text))
-    capitals = sum(map(str.isupper, text)) if len(text) < 1 << 16 else len(re.findall("[A-ZÀ-ÖØ-Þ]", text))
+    capitals = sum(map(str.isupper, text))
     marks = Counter(re.findall(r"[^\w\s]", text))
     found = hits + stems
     return [

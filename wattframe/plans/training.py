@@ -13,8 +13,10 @@ from wattframe.operators import modeling as ML
 from wattframe.operators.sampling import date_cutoff
 from wattframe.plans.learning import exclude_outlier_buildings
 from wattframe.session import checkpoint_root, fresh_location
+from wattframe.sources.model_record import current_model, promote_model
 
 KEY = ["building_id", "date", "hour_block"]
+ENERGY_MODEL = "energy"
 
 # The tuning grid, in grid order: rounds, then depth, then step, then bins.
 TUNING_GRID = {
@@ -75,7 +77,8 @@ def choose_model(spark: SparkSession, data_dir: str, model_path: str | None = No
 
     Returns (scores, chosen model, test rows, path). The forest wins a tie. The model goes
     to ``model_path`` (which must not exist yet) or to a new folder below
-    ``spark.checkpoint.dir``; a new folder per run keeps earlier models for comparison.
+    ``spark.checkpoint.dir``, and takes the place of the model in use for these tables. Earlier
+    models stay in their folders.
     """
     train, test = split_rows(spark, data_dir)
     fitted = {"random_forest": ML.fit(train, ML.random_forest()), "gbt": ML.fit(train, ML.boosted_trees())}
@@ -84,6 +87,7 @@ def choose_model(spark: SparkSession, data_dir: str, model_path: str | None = No
     # A caller's path must not exist yet: the job never removes what it did not write.
     path = model_path or fresh_location(spark, "energy_model")
     fitted[best].write().save(path)
+    promote_model(spark, ENERGY_MODEL, data_dir, path)
     table = spark.createDataFrame(
         [(n, s, n == best) for n, s in scores.items()],
         T.StructType(
@@ -97,6 +101,11 @@ def choose_model(spark: SparkSession, data_dir: str, model_path: str | None = No
     return table, fitted[best], test, path
 
 
+def model_in_use(spark: SparkSession, data_dir: str) -> str:
+    """The path of the energy model in use for these tables; trains one only where there is none."""
+    return current_model(spark, ENERGY_MODEL, data_dir) or choose_model(spark, data_dir)[3]
+
+
 def train_energy_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Test RMSLE of both regressors and which one was chosen and saved."""
     return choose_model(spark, data_dir, model_path)[0]

@@ -75,6 +75,12 @@ def _next_offset(spark: SparkSession, path: str) -> int:
     return 0 if last is None else last + 1
 
 
+def create_topic(spark: SparkSession, spec: TopicSpec) -> None:
+    """Makes the folder of a recorded topic, so that it can be read before the first record; brokers make their own."""
+    if not spec.is_kafka:
+        spark.createDataFrame([], TOPIC_SCHEMA).write.mode("append").parquet(spec.path)
+
+
 def write_topic_batch(records: DataFrame, spec: TopicSpec) -> None:
     """Appends ``key``/``value`` (and optional ``partition``) records to a topic.
 

@@ -1,9 +1,17 @@
+import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, duck
 from wattframe.plans import reference_sql, topics
+from wattframe.plans import weather as weather_jobs
+from wattframe.schemas import TOPIC_SCHEMA
+from wattframe.session import fresh_location
+from wattframe.sources.keyed_table import KeyedTable
+from wattframe.sources.messages import parse_weather_messages, rejected_weather
+from wattframe.sources.topics import TopicSpec
 
 JOBS = [
     "weather_message_parse",
@@ -13,6 +21,8 @@ JOBS = [
     "forecast_message_decode",
     "latest_forecast_by_key",
     "keyed_forecast_upsert",
+    "keyed_table_replay",
+    "site_day_corrections",
     "site_daily_rollup",
     "building_daily_predicted",
     "retained_forecasts",
@@ -52,3 +62,46 @@ def test_encoded_blocks_parse_back_to_the_blocks(spark, small):
 
 def test_first_forecasts_match_reference_sql(spark, small):
     assert_same_rows(topics.first_forecasts(spark, small), duck(small, reference_sql("first_forecasts")))
+
+
+def test_a_message_is_either_decoded_or_set_aside(spark, odd):
+    messages = spark.read.parquet(f"{odd}/weather_messages.parquet"), spark.read.parquet(f"{odd}/block_forecast_messages.parquet")
+    aside = topics.topic_quarantine(spark, odd).cache()
+    for name, all_messages, decoded in zip(("weather", "forecast"), messages, (topics.weather_message_parse(spark, odd), topics.forecast_message_decode(spark, odd))):
+        places = [df.select("partition", "offset") for df in (aside.where(F.col("topic") == name), decoded)]
+        assert places[0].join(places[1], ["partition", "offset"]).count() == 0
+        assert places[0].count() + places[1].count() == all_messages.count()
+    assert aside.where(F.size("bad_fields") == 0).count() == 0
+
+
+def test_rejected_messages_name_their_faults(spark):
+    # Made-up messages with one fault each.
+    good = {m: 1 for m in ("air_temperature", "cloud_coverage", "dew_temperature", "sea_level_pressure", "wind_direction", "wind_speed")}
+    good |= {"site_id": 1, "timestamp": "2022-10-01T00:00:00", "weather_ts": 1675209600, "season_peak": 0.0}
+    broken = {**good, "timestamp": "soon", "wind_speed": "NaN"}
+    values = [json.dumps(good), json.dumps({**good, "month": None}), json.dumps(broken), json.dumps({}), json.dumps(good)[:-4], "[1]", "3", "null", "", "no"]
+    values = [v.encode() for v in values] + [b"{\xff}"]
+    rows = [(b"k", v, 0, i, dt.datetime(2023, 1, 1)) for i, v in enumerate(values)]
+    topic = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    found = {r.offset: r.bad_fields for r in rejected_weather(topic).collect()}
+    assert found[2] == ["timestamp", "wind_speed"] and len(found[3]) == 10
+    assert [found[i] for i in range(4, 11)] == [None] * 7
+    assert sorted(r.offset for r in parse_weather_messages(topic).collect()) == [0, 1]
+
+
+def test_an_old_batch_applied_again_changes_nothing(spark):
+    table = KeyedTable(fresh_location(spark, "replay"), spark.createDataFrame([], "k int, site_id string, event_time int, arrival int, v string").schema, ("k",), ("event_time", "arrival"))
+    old, new = (spark.createDataFrame([(1, "1", 5, arrival, v)], table.schema) for arrival, v in ((1, "old"), (2, "new")))
+    for commit, batch in enumerate((old, new, old)):
+        table.apply(batch, commit)
+    assert [r.v for r in table.rows(spark).collect()] == ["new"]
+
+
+def test_what_was_published_is_not_published_again(spark, tiny):
+    forecasts, weather = (TopicSpec(n, path=fresh_location(spark, n)) for n in ("forecasts", "weather"))
+    missing = topics.missing_forecast_backfill(spark, tiny, published=forecasts)
+    received = topics.forecast_message_decode(spark, tiny).select("record_key")
+    assert missing.count() > 0 and missing.join(received, "record_key").count() == 0
+    assert topics.missing_forecast_backfill(spark, tiny, published=forecasts).count() == 0
+    assert weather_jobs.weather_gap_resend(spark, tiny, weather).count() > 0
+    assert weather_jobs.weather_gap_resend(spark, tiny, weather).count() == 0

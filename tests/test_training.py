@@ -1,11 +1,13 @@
 import math
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, duck
 from wattframe.operators import modeling as ML
 from wattframe.plans import reference_sql, training
+from wattframe.sources.model_record import current_model
 
 
 @pytest.mark.parametrize("name", ["category_index", "category_one_hot", "feature_vector"])
@@ -81,3 +83,25 @@ def test_tuning_report_laws_on_a_small_grid(spark, tiny):
     assert by_rank[0]["cv_rmsle"] <= by_rank[1]["cv_rmsle"]
     assert by_rank[0]["test_rmsle"] is not None and by_rank[0]["test_rmsle"] >= 0
     assert by_rank[1]["test_rmsle"] is None
+
+
+def test_backtest_grows_month_by_month(spark, tiny):
+    rows = sorted(training.monthly_backtest(spark, tiny).collect())
+    assert rows and all(r.model_train_rmse <= r.mean_train_rmse and min(r[3:]) >= 0 and all(map(math.isfinite, r[3:])) for r in rows)
+    assert all(b.train_rows == a.train_rows + a.test_rows for a, b in zip(rows, rows[1:]))
+
+
+def test_the_better_of_two_models_goes_into_use(spark, small):
+    rows = training.model_promotion(spark, small).collect()
+    best = min(rows, key=lambda r: (r.test_rmsle, r.version))
+    assert [r.version for r in rows if r.current] == [best.version]
+    assert rows[0].train_rows < rows[1].train_rows and rows[0].trained_through < rows[1].trained_through
+    model = PipelineModel.load(current_model(spark, training.PROMOTED_MODEL, small))
+    _, test = training.split_rows(spark, small)
+    assert math.isclose(ML.RmsleEvaluator().evaluate(ML.predict(model, test)), best.test_rmsle, rel_tol=1e-9)
+
+
+def test_serving_finds_the_model_that_training_chose(spark, tiny, monkeypatch):
+    path = training.choose_model(spark, tiny)[3]
+    monkeypatch.setattr(training, "choose_model", None)  # nothing may be fitted from here on
+    assert training.model_in_use(spark, tiny) == path

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattframe.functions.time_blocks import block_end, block_start
 from wattframe.operators import buildings as B
 from wattframe.operators import meters as M
+from wattframe.operators.outages import zero_stretches
 from wattframe.operators.rollups import site_day_rollup
 from wattframe.sources.tables import read_buildings, read_meters
 
@@ -21,6 +22,11 @@ def meter_block_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.meter_block_energy(read_meters(spark, data_dir))
 
 
+def meter_zero_stretches(spark: SparkSession, data_dir: str, min_hours: int = 24) -> DataFrame:
+    """When was a meter off? Stretches of a day or more with nothing but zeros, to be kept out of training."""
+    return zero_stretches(read_meters(spark, data_dir), min_hours)
+
+
 def building_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One repeatable register row per building."""
     return B.building_dimension(read_buildings(spark, data_dir))

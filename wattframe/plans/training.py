@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattframe.config import LABEL
+from wattframe.functions.metrics import squared_log_error
 from wattframe.operators import modeling as ML
 from wattframe.operators.sampling import date_cutoff
 from wattframe.plans.learning import exclude_outlier_buildings
@@ -17,6 +21,8 @@ from wattframe.sources.model_record import current_model, promote_model
 
 KEY = ["building_id", "date", "hour_block"]
 ENERGY_MODEL = "energy"
+# The better of a model and its successor, chosen apart from the model that training puts in use.
+PROMOTED_MODEL = "energy_successor"
 
 # The tuning grid, in grid order: rounds, then depth, then step, then bins.
 TUNING_GRID = {
@@ -42,17 +48,23 @@ def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     return ML.feature_vectors(exclude_outlier_buildings(spark, data_dir))
 
 
+def model_rows(table: DataFrame) -> DataFrame:
+    """The rows of the learning table that a model can learn from, with a label and all inputs.
+
+    They are checkpointed to the shared folder, so iterative fits read them instead of re-running the joins.
+    """
+    ML.ensure_checkpoint_dir(table.sparkSession, checkpoint_root(table.sparkSession))
+    return ML.right_sized(ML.usable_rows(table)).checkpoint(eager=True)
+
+
 def split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(train, test) model rows on both sides of the cutoff that ``time_split`` reports.
 
-    The cutoff comes from all dates of the table, before rows without a label or an input are
-    dropped. The rows are checkpointed to the shared folder, so iterative fits read them
-    instead of re-running the joins.
+    The cutoff comes from all dates of the table, before rows without a label or an input are dropped.
     """
-    ML.ensure_checkpoint_dir(spark, checkpoint_root(spark))
     table = exclude_outlier_buildings(spark, data_dir)
     cut = date_cutoff(table).first()["cutoff"]
-    rows = ML.right_sized(ML.usable_rows(table)).checkpoint(eager=True)
+    rows = model_rows(table)
     return rows.filter(F.col("date") <= F.lit(cut)), rows.filter(F.col("date") > F.lit(cut))
 
 
@@ -111,6 +123,57 @@ def train_energy_model(spark: SparkSession, data_dir: str, model_path: str | Non
     return choose_model(spark, data_dir, model_path)[0]
 
 
+def monthly_backtest(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+    """How well would the model have done through the year? Each month is scored by one fitted to all months before it.
+
+    Every month with rows has its own fit of encoders and boosted trees, ``parallelism`` of them at a time, and is
+    compared with the mean label of the same train rows as the prediction everywhere.
+    """
+    rows = model_rows(exclude_outlier_buildings(spark, data_dir)).withColumn("month", F.trunc("date", "month"))
+    months = sorted(r["month"] for r in rows.select("month").distinct().collect())
+    label, guess = F.col(LABEL), F.col("prediction")
+
+    def judge(month) -> tuple:
+        train, test = (rows.where(c).drop("month") for c in (F.col("month") < F.lit(month), F.col("month") == F.lit(month)))
+        model = ML.fit(train, ML.boosted_trees())
+        mean = F.lit(train.agg(F.avg(LABEL)).first()[0])
+
+        def error(scored: DataFrame, loss) -> tuple:
+            return tuple(ML.predict(model, scored).agg(F.count("*"), F.sqrt(F.avg(loss(guess))), F.sqrt(F.avg(loss(mean)))).first())
+
+        train_rows, *rmse = error(train, lambda p: (p - label) ** 2)
+        test_rows, *rmsle = error(test, lambda p: squared_log_error(p, label, True))
+        return (month, train_rows, test_rows, *rmsle, *rmse)
+
+    with ThreadPool(parallelism) as pool:
+        judged = pool.map(inheritable_thread_target(spark)(judge), months[1:])
+    errors = ", ".join(f"{c} double" for c in ("model_rmsle", "mean_rmsle", "model_train_rmse", "mean_train_rmse"))
+    return spark.createDataFrame(judged, f"month date, train_rows long, test_rows long, {errors}")
+
+
+def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Is a model that knows newer data better than the one in use? The better one goes into use.
+
+    Version 1 is fitted to the first half of the train dates, version 2 to all of them. Both are saved and
+    stay loadable; :func:`~wattframe.sources.model_record.current_model` names the one that did better on
+    the test dates, version 1 on a tie. Until version 2 has been saved and scored, version 1 stays in use.
+    """
+    train, test = split_rows(spark, data_dir)
+    dates = sorted(r["date"] for r in train.select("date").distinct().collect())
+    versions, best = [], None
+    for version, last in enumerate((dates[max(1, len(dates) // 2) - 1], dates[-1]), 1):
+        known = train.where(F.col("date") <= F.lit(last))
+        model, path = ML.fit(known, ML.boosted_trees()), fresh_location(spark, "energy_model")
+        model.write().save(path)
+        error = ML.RmsleEvaluator().evaluate(ML.predict(model, test))
+        if best is None or error < best[0]:
+            best = error, version
+            promote_model(spark, PROMOTED_MODEL, data_dir, path)
+        versions.append((version, last, known.count(), error))
+    rows = [(*v, v[0] == best[1]) for v in versions]
+    return spark.createDataFrame(rows, "version int, trained_through date, train_rows long, test_rmsle double, current boolean")
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importances of the chosen model summed per source input, ranked."""
     _, model, test, _ = choose_model(spark, data_dir)

@@ -79,16 +79,12 @@ def _body(topic: DataFrame, schema) -> DataFrame:
         F.col("key").cast("string").alias("message_key"),
         F.col("timestamp").alias("message_ts"),
         F.from_json(F.col("value").cast("string"), schema).alias("j"),
+        "value",
     )
 
 
-def parse_weather_messages(topic: DataFrame) -> DataFrame:
-    """Typed weather records; records lacking a usable required field are dropped.
-
-    ``event_time`` is the send time ``weather_ts`` read as epoch seconds.
-    """
-    body = _body(topic, WEATHER_MESSAGE_SCHEMA)
-    typed = body.select(
+def _typed_weather(topic: DataFrame) -> DataFrame:
+    return _body(topic, WEATHER_MESSAGE_SCHEMA).select(
         "partition",
         "offset",
         "message_key",
@@ -99,18 +95,24 @@ def parse_weather_messages(topic: DataFrame) -> DataFrame:
         *[finite_double(F.col(f"j.{m}")).alias(m) for m in WEATHER_MEASURES],
         whole_number(F.col("j.weather_ts")).alias("weather_ts"),
         finite_double(F.col("j.season_peak")).alias("season_peak"),
+        "value",
     )
+
+
+def parse_weather_messages(topic: DataFrame) -> DataFrame:
+    """Typed weather records; records lacking a usable required field are dropped.
+
+    ``event_time`` is the send time ``weather_ts`` read as epoch seconds.
+    """
     return (
-        typed.dropna(subset=list(WEATHER_REQUIRED))
+        _typed_weather(topic).dropna(subset=list(WEATHER_REQUIRED))
         .withColumn("event_time", F.timestamp_seconds("weather_ts"))
         .select(*PARSED_WEATHER_COLUMNS)
     )
 
 
-def decode_forecast_messages(topic: DataFrame) -> DataFrame:
-    """Typed building-block forecasts; records lacking a required field are dropped."""
-    body = _body(topic, FORECAST_MESSAGE_SCHEMA)
-    typed = body.select(
+def _typed_forecasts(topic: DataFrame) -> DataFrame:
+    return _body(topic, FORECAST_MESSAGE_SCHEMA).select(
         "partition",
         "offset",
         "message_ts",
@@ -124,8 +126,33 @@ def decode_forecast_messages(topic: DataFrame) -> DataFrame:
         F.col("j.energy_consumption_6h").try_cast("double").alias("energy_consumption_6h"),
         zoned_iso_timestamp(F.col("j.event_time")).alias("event_time"),
         whole_number(F.col("j.weather_rows_in_block")).alias("weather_rows_in_block"),
+        "value",
     )
-    return typed.dropna(subset=list(FORECAST_REQUIRED)).select(*DECODED_FORECAST_COLUMNS)
+
+
+def decode_forecast_messages(topic: DataFrame) -> DataFrame:
+    """Typed building-block forecasts; records lacking a required field are dropped."""
+    return _typed_forecasts(topic).dropna(subset=list(FORECAST_REQUIRED)).select(*DECODED_FORECAST_COLUMNS)
+
+
+def _rejected(typed: DataFrame, required: tuple[str, ...]) -> DataFrame:
+    """The messages that decoding drops, with the required fields at fault; null where the value is no JSON object."""
+    text = F.col("value").cast("string")
+    parsed = F.from_json(text, "_broken string", {"columnNameOfCorruptRecord": "_broken"})
+    is_object = parsed.isNotNull() & parsed["_broken"].isNull() & F.is_valid_utf8(text) & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    at_fault = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
+    missing = typed.where(" OR ".join(f"{c} IS NULL" for c in required))
+    return missing.select("partition", "offset", "message_ts", "value", F.when(is_object, at_fault).alias("bad_fields"))
+
+
+def rejected_weather(topic: DataFrame) -> DataFrame:
+    """The weather messages that :func:`parse_weather_messages` drops, each with its ``bad_fields``."""
+    return _rejected(_typed_weather(topic), WEATHER_REQUIRED)
+
+
+def rejected_forecasts(topic: DataFrame) -> DataFrame:
+    """The forecast messages that :func:`decode_forecast_messages` drops, each with its ``bad_fields``."""
+    return _rejected(_typed_forecasts(topic), FORECAST_REQUIRED)
 
 
 def encode_records(df: DataFrame, key: Column, value_columns: list[str]) -> DataFrame:

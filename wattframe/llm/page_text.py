@@ -31,7 +31,10 @@ MARKUP = re.compile(
     re.S,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+# An attribute, with its value in one of three forms.
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+MAYBE_HIDDEN = re.compile(r"hidden|display", re.I)
+NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
 
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -60,6 +63,8 @@ AROUND_NAMES = frozenset(
 # These surround an article only when they are not part of it.
 ABOVE = frozenset("header masthead topbar toolbar".split())
 ARTICLE = frozenset("article main".split())
+# Names that say what a page has or lacks.
+LAYOUT = re.compile(r"(?:no|has|with|without)[-_]")
 
 Path = tuple[str, ...]
 
@@ -131,7 +136,7 @@ def blocks(page: str) -> list[tuple[Path, str, int]]:
             flush()
             names = sorted({n for v in NAMES.findall(rest) for n in "".join(v).lower().split()})
             path = (*path, " ".join([tag, *names]))
-        stack.append((tag, path, silent or tag in SILENT or bool(rest and HIDDEN.search(rest))))
+        stack.append((tag, path, silent or tag in SILENT or bool(rest and MAYBE_HIDDEN.search(rest) and is_hidden(rest))))
         links += tag == "a"
         if tag in RAW:
             end = re.compile(rf"</{tag}\b", re.I).search(page, at)
@@ -180,12 +185,27 @@ def placed(path: Path, pairs: dict[Path, Path]) -> Path:
     return path
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element's own attributes keep it from being shown."""
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "style" and NOT_SHOWN.search(value):
+            return True
+    return False
+
+
 def is_around(path: Path) -> bool:
-    """Whether elements or names on the path say that this is no part of an article."""
+    """Whether elements or names on the path say that this is no part of an article.
+
+    The names of the page itself and names such as ``has-banner`` or ``no-sidebar`` describe a layout, not what an
+    element holds, and a form that an article lies in is one around the whole page.
+    """
     inside = False
-    for label in path:
+    for i, label in enumerate(path):
         tag, *names = label.split()
-        words = {w for n in names for w in re.split(r"[^a-z]+", n)}
+        if tag in ("html", "body") or tag == "form" and any(below.split()[0] in ARTICLE for below in path[i + 1 :]):
+            continue
+        words = {w for n in names if not LAYOUT.match(n) for w in re.split(r"[^a-z]+", n)}
         if tag in AROUND or words & AROUND_NAMES or not inside and (tag in ABOVE or words & ABOVE):
             return True
         inside = inside or tag in ARTICLE or "main" in names

@@ -37,9 +37,9 @@ TOP = 2000
 BUDGET = 1_000_000
 # Words handled at a time where texts are read; their numbers must fit in 21 bits.
 CHUNK = 1_000_000
-# Bits of the table that tells frequent prefixes from rare ones (8 MB). A rare prefix that shares its
+# Bits of the table that tells frequent prefixes from rare ones (2 MB). A rare prefix that shares its
 # bit with a frequent one is counted for nothing; results do not depend on it.
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 24
 
 BREAKS = b".,;:!?\n\v\f\r"
 BLANKS = b" \t"
@@ -68,7 +68,7 @@ class Words:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words, int]]:
-    """The words of each batch by language, CHUNK at a time: (language, words, number of words to count).
+    """The words of the texts by language, about CHUNK at a time: (language, words, number of words to count).
 
     Up to two more words follow the counted ones, as context.
     """
@@ -78,17 +78,20 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words, int]]
     for batch in batches:
         texts = list(text_bytes(batch.column(1)))
         found: dict[str, list[tuple]] = {}
-        pieces = 0
+        pieces = size = 0
         for number, (lang, text) in enumerate(zip(batch.column(0).to_pylist(), texts)):
             edges = np.flatnonzero(np.diff(is_word[text], prepend=False, append=False))
             starts, breaks = edges[::2], np.flatnonzero(is_break[text])
             piece = pieces + np.searchsorted(breaks, starts)
             pieces += len(breaks) + 1
+            size += len(starts)
             found.setdefault(lang, []).append((np.full(len(starts), number), starts, edges[1::2], hasher(text), piece))
-        for lang, parts in found.items():
-            columns = [np.concatenate(c) for c in zip(*parts)]
-            for i in range(0, len(columns[0]), CHUNK):
-                yield lang, Words(texts, *(c[i : i + CHUNK + 2] for c in columns)), min(CHUNK, len(columns[0]) - i)
+            if size >= CHUNK or number == len(texts) - 1:
+                for lang, parts in found.items():
+                    columns = [np.concatenate(c) for c in zip(*parts)]
+                    for i in range(0, len(columns[0]), CHUNK):
+                        yield lang, Words(texts, *(c[i : i + CHUNK + 2] for c in columns)), min(CHUNK, len(columns[0]) - i)
+                found, size = {}, 0
 
 
 def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -110,11 +113,11 @@ class Prefixes:
         place = F.col("key").bitwiseAND(FILTER_BITS - 1)
         bit = F.expr("shiftleft(1L, cast(key & 63 AS int))")
         often = counts.where(F.col("n") >= min_count).groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits"))
-        rows = often.toPandas()
+        rows = often.toArrow()
         bits = np.zeros(FILTER_BITS // 64, np.int64)
-        bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-        heavy = counts.where(F.col("n") > budget).select("key").distinct().toPandas()["key"]
-        return cls(bits.view(np.uint64), np.sort(heavy.to_numpy(np.int64).view(np.uint64)))
+        bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+        heavy = counts.where(F.col("n") > budget).select("key").distinct().toArrow()["key"]
+        return cls(bits.view(np.uint64), np.sort(heavy.to_numpy().view(np.uint64)))
 
     def frequent(self, keys: np.ndarray) -> np.ndarray:
         place = keys & np.uint64(FILTER_BITS - 1)

@@ -10,6 +10,10 @@ from tokenizers import Tokenizer
 from wattframe.llm import trie_encoding as T
 
 
+def packed(ids):
+    return b"".join(i.to_bytes(4, "little") for i in ids)
+
+
 @pytest.fixture(scope="module")
 def library():
     return Tokenizer.from_file(T.default_tokenizer())
@@ -28,7 +32,7 @@ def test_tokens_equal_the_library(spark, library, texts):
     rows = {r.doc_id: r for r in T.decode_texts(T.encode_texts(docs)).collect()}
     for i, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
-        assert rows[i].ids == ids and rows[i].text == library.decode(ids, skip_special_tokens=False) == (text or "")
+        assert bytes(rows[i].ids) == packed(ids) and rows[i].text == library.decode(ids, skip_special_tokens=False) == (text or "")
 
 
 def test_any_word_is_encoded_as_by_merges(library):
@@ -47,9 +51,9 @@ def test_any_word_is_encoded_as_by_merges(library):
 
 def test_broken_characters_decode_as_by_the_library(spark, library):
     ids = library.encode("日本", add_special_tokens=False).ids
-    rows = [(ids[:-1],), (ids[1:],), ([],), (None,)]
-    decoded = [r.text for r in T.decode_texts(spark.createDataFrame(rows, "ids array<int>").coalesce(1)).collect()]
-    assert decoded == [library.decode(r or [], skip_special_tokens=False) for r, in rows]
+    some = [ids[:-1], ids[1:], []]
+    rows = spark.createDataFrame([*((packed(i),) for i in some), (None,)], "ids binary").coalesce(1)
+    assert [r.text for r in T.decode_texts(rows).collect()] == [library.decode(i, skip_special_tokens=False) for i in some] + [""]
 
 
 def test_report_digests(spark, library, tmp_path):
@@ -59,5 +63,4 @@ def test_report_digests(spark, library, tmp_path):
     assert report.dtypes == [("doc_id", "bigint"), ("n_tokens", "bigint"), ("ids_sha256", "string"), ("decoded_sha256", "string")]
     for r in report.collect():
         ids = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
-        code = b"".join(i.to_bytes(4, "little") for i in ids)
-        assert r[1:] == (len(ids), hashlib.sha256(code).hexdigest(), hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest())
+        assert r[1:] == (len(ids), hashlib.sha256(packed(ids)).hexdigest(), hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest())

@@ -13,7 +13,6 @@ share its nodes. Each task has a trie of its own, so texts are read once and nev
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import re
@@ -29,8 +28,8 @@ from tokenizers import Tokenizer
 
 from wattframe.sources.tables import table_path
 
-# A task starts a new trie when its trie has this many nodes (about 300 bytes each).
-MAX_NODES = 500_000
+# A task starts a new trie when its trie has this many nodes (about 150 bytes each).
+MAX_NODES = 400_000
 NEVER = float("inf")
 
 
@@ -74,7 +73,9 @@ class Vocabulary:
                 ends[end].add(2)
         self.lengths = {end: sorted(n, reverse=True) for end, n in ends.items()}
         self.codes = {t: i.to_bytes(4, "little") for t, i in self.ids.items()}
-        self.apart = lru_cache(1 << 18)(self._apart)
+        # Each token as the one string that all nodes share.
+        self.tokens = {t: t for t in self.ids}
+        self.apart = lru_cache(1 << 16)(self._apart)
         self.edge = cache(self._edge)
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
@@ -122,7 +123,7 @@ class Trie:
 
         An encoding is the ids as little-endian 32-bit numbers, one after the other.
         """
-        codes, lengths, apart = self.vocabulary.codes, self.vocabulary.lengths, self.vocabulary.apart
+        codes, tokens, lengths, apart = self.vocabulary.codes, self.vocabulary.tokens, self.vocabulary.lengths, self.vocabulary.apart
         children, last, begins, found = self.children, self.token, self.begins, []
         for word in words:
             node, path = 0, [0]
@@ -131,11 +132,11 @@ class Trie:
                 child = children.get(edge)
                 if child is None:
                     child = children[edge] = len(last)
-                    token, start = word[depth - 1], node
+                    token, start = tokens[word[depth - 1]], node
                     for n in lengths.get(word[max(depth - 3, 0) : depth]) or lengths.get(word[max(depth - 2, 0) : depth], ()):
                         if n <= depth:
-                            longer, before = word[depth - n : depth], path[depth - n]
-                            if longer in codes and (not before or apart(last[before], longer)):
+                            longer, before = tokens.get(word[depth - n : depth]), path[depth - n]
+                            if longer and (not before or apart(last[before], longer)):
                                 token, start = longer, before
                                 break
                     last.append(token)
@@ -200,15 +201,15 @@ class Decoder:
     """Turns ids back into texts; ids that the vocabulary lacks are left out."""
 
     def __init__(self, path: str):
-        vocabulary, values = Vocabulary(path), {letter: i for i, letter in enumerate(byte_letters())}
-        self.parts = [b""] * (1 + max([*vocabulary.ids.values(), *vocabulary.added.values()]))
-        for token, i in vocabulary.ids.items():
-            self.parts[i] = bytes(map(values.__getitem__, token))
-        for token, i in vocabulary.added.items():
-            self.parts[i] = token.encode()
+        with open(path, encoding="utf-8") as file:
+            parts = json.load(file)
+        values = {letter: i for i, letter in enumerate(byte_letters())}
+        texts = {i: bytes(map(values.__getitem__, token)) for token, i in parts["model"]["vocab"].items()}
+        texts |= {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
+        self.parts = [texts.get(i, b"") for i in range(1 + max(texts))]
 
     def __call__(self, ids: np.ndarray) -> str:
-        known = ids[(ids >= 0) & (ids < len(self.parts))].tolist()
+        known = ids[ids < len(self.parts)].tolist()
         return b"".join(map(self.parts.__getitem__, known)).decode(errors="replace")
 
 
@@ -223,7 +224,7 @@ def _decoder(path: str) -> Decoder:
     return Decoder(path)
 
 
-def _texts_at_a_time(texts: pa.Array, size: int = 1 << 24) -> Iterator[list[str]]:
+def _texts_at_a_time(texts: pa.Array, size: int = 1 << 21) -> Iterator[list[str]]:
     """The texts in lists of about ``size`` characters, or one longer text; null texts are empty."""
     some, n = [], 0
     for text in texts:
@@ -236,7 +237,7 @@ def _texts_at_a_time(texts: pa.Array, size: int = 1 << 24) -> Iterator[list[str]
 
 
 def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """``doc_id`` and ``ids``, the tokens of every text of ``docs``.
+    """``doc_id`` and ``ids``, the tokens of every text of ``docs`` as little-endian 32-bit numbers in a row.
 
     ``tokenizer`` is the file of a byte-level byte-pair tokenizer. The strings of its special tokens are
     special tokens where they occur in a text; none are added. Null and empty texts have no tokens,
@@ -248,14 +249,12 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         for batch in batches:
             start = 0
             for texts in _texts_at_a_time(batch.column(1)):
-                codes = _encoder(path)(texts)
-                ends = np.cumsum([0, *map(len, codes)]) // 4
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(codes), "<i4")))
+                ids = pa.array(_encoder(path)(texts), pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), ids], ["doc_id", "ids"])
                 start += len(texts)
 
     docs = docs.select("doc_id", "text")
-    return docs.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return docs.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
 
 
 def decode_texts(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -266,7 +265,7 @@ def decode_texts(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_decoder(path)(ids.values.to_numpy(zero_copy_only=False)) if ids.is_valid else "" for ids in batch.column(place)]
+            texts = [_decoder(path)(np.frombuffer(ids.as_py() or b"", "<u4")) for ids in batch.column(place)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names)
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("text", StringType())]))
@@ -275,12 +274,5 @@ def decode_texts(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
 def encoding_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and digest of every document's tokens, and the digest of the text that they decode to."""
     decoded = decode_texts(encode_texts(spark.read.parquet(table_path(data_dir, "documents"))))
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [hashlib.sha256(i.values.to_numpy(zero_copy_only=False).astype("<u4")).hexdigest() for i in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(i) for i in batch.column(1)], pa.int64()), pa.array(ids), batch.column(2)], ["doc_id", "n_tokens", "ids_sha256", "text"])
-
-    kind = decoded.schema["doc_id"].dataType.simpleString()
-    rows = decoded.mapInArrow(digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, text string")
-    return rows.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    size = F.floor(F.octet_length("ids") / 4).alias("n_tokens")
+    return decoded.select("doc_id", size, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

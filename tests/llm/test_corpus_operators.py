@@ -37,10 +37,12 @@ def test_components_of_chains_and_stars(spark):
     assert sorted(map(sorted, groups.values())) == [list(range(41)), list(range(100, 130))]
 
 
-@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
+@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80), (1, 60)])
 def test_similar_groups_equal_all_pairs(documents, words, percent):
     rng = random.Random(words)
     texts = [None, "", "  ", "one", "One", "one two", " ".join(map(str, range(3000)))]
+    # Short texts of frequent words that never stand side by side in both.
+    texts += ["x y", "x z y", *(f"{w} {i}a {i}b {i}c {i}d {w}{i}" for w in "xyz" for i in range(70))]
     for _ in range(12):
         base = [f"v{rng.randrange(400)}" for _ in range(rng.choice([12, 60, 150]))]
         for _ in range(12):  # copies with zero to three changed, dropped or added words

@@ -12,7 +12,9 @@ ones. Two sets above the threshold differ in so few tokens that their beginnings
 3. In each index entry, all classes are compared with the most typical one. That joins large
    groups of near copies without listing their pairs.
 4. Pairs of an entry that are still in different components are compared if the counts of their
-   tokens in a few cells allow enough overlap.
+   tokens in a few cells allow enough overlap. Near copies share hundreds of entries, so each
+   class also gets a few signature entries, drawn by hash from its own. Two classes that agree in
+   a signature are paired there and nowhere else.
 
 All comparisons are exact, on whole sets. No step drops or caps entries.
 """
@@ -20,6 +22,8 @@ All comparisons are exact, on whole sets. No step drops or caps entries.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +41,8 @@ FREQUENT = 64
 # Cells in which the tokens of a set, and the ids of documents, are counted.
 CELLS = 128
 CELLS_OF_IDS = 1 << 20
+# Signature entries of each class: pairs with much in common are listed once, not in each entry.
+SIGNATURES = 8
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -113,11 +119,13 @@ def _index(nodes: DataFrame, percent: int) -> DataFrame:
     ranked = tokens.join(shared, "token").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("t"))
     ranked = ranked.withColumn("alone", F.col("n") - F.size("t")).where(F.col("alone") <= _slack(F.col("n"), percent))
     reach = 2 * F.col("n") * (100 - percent)
-    ranked = ranked.withColumn("t", F.slice("t", 1, F.greatest(F.lit(0), F.floor(reach / 100) + 2 - F.col("alone")).cast("int")))
+    ranked = ranked.withColumn("all", F.col("t")).withColumn("t", F.slice("t", 1, F.greatest(F.lit(0), F.floor(reach / 100) + 2 - F.col("alone")).cast("int")))
     rare = F.filter("t", lambda t: t["count"] < FREQUENT)
     often = F.filter("t", lambda t: t["count"] >= FREQUENT)
     neighbours = F.zip_with(often, F.slice(often, 2, F.greatest(F.size(often), F.lit(1))), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a.token, b.token)))
-    keys = F.concat(F.transform(rare, lambda t: t.token), F.filter(neighbours, lambda k: k.isNotNull()))
+    # Small sets can link without two neighbours in common, as "x y" and "x z y" do at 60 %.
+    small = F.when(F.col("n") * (2 * percent - 100) <= 100, F.transform("all", lambda t: t.token)).otherwise(F.array().cast("array<long>"))
+    keys = F.array_distinct(F.concat(F.transform(rare, lambda t: t.token), F.filter(neighbours, lambda k: k.isNotNull()), small))
     return ranked.select(F.explode(keys).alias("key"), "node", "alone")
 
 
@@ -134,19 +142,27 @@ def _apart(entries: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int
     """Pairs with a common index entry that are not connected yet and may overlap enough."""
     known = entries.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_keys = known.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
-    rows = known.join(open_keys.select("key"), "key").join(nodes.select("node", "n", "cells"), "node")
-    rows = saved(rows.select("key", "node", "component", "n", "alone", "cells"), "open-entries")
-    a, b = (rows.select("key", *(F.col(c).alias(f"{c}_{side}") for c in rows.columns[1:])) for side in "ab")
+    rows = saved(known.join(open_keys.select("key"), "key").select("key", "node", "component", "alone"), "open-entries")
+    drawn = [F.min(F.xxhash64("key", F.lit(i))).alias(f"s{i}") for i in range(SIGNATURES)]
+    members = rows.groupBy("node").agg(F.min("component").alias("component"), F.min("alone").alias("alone"), *drawn)
+    members = saved(members.join(nodes.select("node", "n", "cells"), "node"), "open-members")
+    signatures = F.array(*(F.struct(F.lit(i).alias("turn"), F.col(f"s{i}").alias("key")) for i in range(SIGNATURES)))
+    listed = members.select("node", F.explode(signatures).alias("s")).select("s.turn", "s.key", "node")
+    rows = listed.unionByName(rows.select(F.lit(SIGNATURES).alias("turn"), "key", "node")).join(members, "node")
+    a, b = (rows.select("turn", "key", *(F.col(c).alias(f"{c}_{side}") for c in members.columns)) for side in "ab")
+    # A pair belongs to its first common signature, or to all its entries if it has none.
+    unlisted = [(a.turn <= i) | (F.col(f"s{i}_a") != F.col(f"s{i}_b")) for i in range(SIGNATURES)]
     total = F.col("n_a") + F.col("n_b")
     most = F.least(F.col("n_a") - F.col("alone_a"), F.col("n_b") - F.col("alone_b"))
     apart = F.aggregate(F.zip_with("cells_a", "cells_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
     may_link = (
         (F.col("node_a") < F.col("node_b"))
         & (F.col("component_a") != F.col("component_b"))
+        & reduce(and_, unlisted)
         & (100 * most >= percent * (total - most))
         & (apart * (100 + percent) <= (100 - percent) * total)
     )
-    return a.join(b, (a.key == b.key) & may_link).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    return a.join(b, (a.turn == b.turn) & (a.key == b.key) & may_link).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -158,8 +174,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     texts have no shingles and link with nothing, not even each other. Repeated rows and repeated ids are
     fine; more columns are ignored.
     """
-    if not 50 <= percent <= 100:
-        raise ValueError("percent must be from 50 to 100")
+    if not 50 < percent <= 100:
+        raise ValueError("percent must be above 50 and at most 100")
     sets = saved(_read_sets(docs, words, (100 - percent) / 100 + 0.1), "shingle-sets")
     wanted = saved(_open_classes(sets, percent), "open-classes")
     texts = _texts_of(docs, wanted)

@@ -7,6 +7,8 @@ unseen value takes the extra index and encodes as all zeros.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -68,8 +70,10 @@ def encoding_stages(columns: tuple[str, ...] = MODEL_CATEGORICAL_INPUTS) -> list
     return [indexer, encoder]
 
 
-def assembler() -> VectorAssembler:
-    inputs = [*MODEL_NUMERIC_INPUTS, *[f"{c}_vec" for c in MODEL_CATEGORICAL_INPUTS]]
+def assembler(without: str | None = None) -> VectorAssembler:
+    """Puts all inputs but ``without`` into one vector."""
+    inputs = [c for c in MODEL_NUMERIC_INPUTS if c != without]
+    inputs += [f"{c}_vec" for c in MODEL_CATEGORICAL_INPUTS if c != without]
     return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="error")
 
 
@@ -180,14 +184,16 @@ def importances_by_source(model: PipelineModel, scored: DataFrame) -> list[tuple
 ROWS_PER_PARTITION = 250_000
 
 
-def right_sized(rows: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+def right_sized(rows: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION, keys: Sequence[str] = ()) -> DataFrame:
     """Repartitions model rows to about ``rows_per_partition`` rows per partition.
 
     Tree learners run one Spark job per tree level; many tiny partitions turn each into
-    scheduling overhead, too few starve the cluster. The row count is one cheap pass.
+    scheduling overhead, too few starve the cluster. The row count is one cheap pass. With
+    ``keys``, these alone decide the place and order of each row.
     """
     n = rows.count()
-    return rows.repartition(max(1, -(-n // rows_per_partition)))
+    dealt = rows.repartition(max(1, -(-n // rows_per_partition)), *keys)
+    return dealt.sortWithinPartitions(*keys) if keys else dealt
 
 
 def ensure_checkpoint_dir(spark: SparkSession, root: str) -> None:

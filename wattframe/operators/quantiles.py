@@ -21,7 +21,7 @@ PER_DOUBLING = 4096
 BEYOND = 1100 * PER_DOUBLING
 
 
-def _bucket(value: Column) -> Column:
+def ordered_bucket(value: Column) -> Column:
     """A whole number that never falls as the value rises; NaN comes last, as in Spark's order."""
     size = F.abs(value)
     scale = F.when(size == float("inf"), F.lit(2 * BEYOND)).when(size > 0, F.floor(F.log2(size) * PER_DOUBLING) + BEYOND)
@@ -37,7 +37,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
     key = F.struct(*group_cols).alias("_key")
     rows = df.select(key, F.col(value_col).cast("double").alias("_value"))
     counts = rows.groupBy("_key", "_value").agg(F.count("_value").alias("_n"))
-    values = counts.where("_n > 0").withColumn("_bucket", _bucket(F.col("_value")))
+    values = counts.where("_n > 0").withColumn("_bucket", ordered_bucket(F.col("_value")))
 
     group = Window.partitionBy("_key")
     totals = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -48,13 +49,14 @@ def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     return ML.feature_vectors(exclude_outlier_buildings(spark, data_dir))
 
 
-def model_rows(table: DataFrame) -> DataFrame:
+def model_rows(table: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The rows of the learning table that a model can learn from, with a label and all inputs.
 
     They are checkpointed to the shared folder, so iterative fits read them instead of re-running the joins.
+    ``keys``: columns that decide the place and order of the rows.
     """
     ML.ensure_checkpoint_dir(table.sparkSession, checkpoint_root(table.sparkSession))
-    return ML.right_sized(ML.usable_rows(table)).checkpoint(eager=True)
+    return ML.right_sized(ML.usable_rows(table), keys=keys).checkpoint(eager=True)
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

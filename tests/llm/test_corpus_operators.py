@@ -219,5 +219,19 @@ def test_shards_are_even_and_keep_copies_together(documents):
     assert len(places["the same " * 10]) < 8
 
 
+@pytest.mark.parametrize("common", [0, 4000])
+def test_shards_are_even_where_every_text_has_copies(documents, common):
+    texts = [f"text {i} " + "x" * (i * 37 % 500) for i in range(6000)] * 2 + ["the same " * 20] * common
+    rows = shard_documents(documents(texts)).collect()
+    sizes, places = Counter(), defaultdict(set)
+    for r in rows:
+        sizes[r.shard] += r.size
+        places[texts[r.doc_id]].add(r.shard)
+    mean = sum(sizes.values()) / 24
+    assert len(rows) == len(texts) and len(sizes) == 24
+    assert all(abs(size - mean) < 0.01 * mean for size in sizes.values())
+    assert sum(len(p) == 1 for p in places.values()) > 0.95 * len(places)
+
+
 def test_sharding_an_empty_table(documents):
     assert shard_documents(documents(["a"]).where("doc_id < 0")).count() == 0

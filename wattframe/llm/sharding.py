@@ -4,7 +4,9 @@ Documents with the same link belong together. They start in arbitrary shards; in
 each group prefers the shard that already holds most of it and has room for the rest, and its
 documents move there, as far as the shard's quota goes. A group larger than a shard fills one
 after another. Documents without links then level the shards: the largest are dealt to the
-emptiest shard, the others fill up exactly what is left.
+emptiest shard, the others fill up exactly what is left. Where there are too few of them, shards
+that hold too much give up whole groups, which fill the rest with them; only groups at the edge
+of a shard are split.
 
 All steps are DataFrame operations on a narrow table of sizes and links. The driver only sees
 sums for each shard, and the few thousand documents that are large beside a shard.
@@ -24,6 +26,8 @@ SHARDS = 24
 ROUNDS = 12
 # Movers are admitted by buckets of a hash, so a quota is used up to about one bucket.
 BUCKETS = 1024
+# While groups move, shards can hold this much more than an equal part of them: full shards could not swap.
+SLACK = 1.15
 # A shard with no more than this part of its size left counts as full.
 FULL = 0.01
 # Documents above this part of a shard are placed one by one; there are at most 1000 * shards.
@@ -96,13 +100,32 @@ def _deal_large(rows: DataFrame, loads: list[float], shards: int) -> DataFrame:
     return rows.drop("shard").join(places, "row")
 
 
+def _give_up(linked: DataFrame, loads: list[float], capacity: float, shards: int) -> tuple[DataFrame, DataFrame]:
+    """(kept, given up) rows of the groups, so that no shard holds more than its share.
+
+    ``unit`` is what stays together: a group, or a single row of a group that is large beside a shard.
+    """
+    unit = F.when(F.col("link_size") * 100 <= capacity, F.xxhash64("link")).otherwise(F.col("row"))
+    rows = linked.withColumn("unit", unit).withColumn("bucket", _spread(BUCKETS, F.lit("unit"), "unit"))
+    over = [s for s, load in enumerate(loads) if load > capacity]
+    cuts = [0] * shards  # the first bucket that a shard keeps
+    if over:
+        held = {(r.shard, r.bucket): r.total for r in rows.where(F.col("shard").isin(over)).groupBy("shard", "bucket").agg(F.sum("size").alias("total")).collect()}
+        for s in over:
+            while loads[s] > capacity and cuts[s] < BUCKETS:
+                loads[s] -= held.get((s, cuts[s]), 0)
+                cuts[s] += 1
+    keeps = F.col("bucket") >= _by_shard(cuts, F.col("shard"))
+    return rows.where(keeps), rows.where(~keeps)
+
+
 def _fill(rows: DataFrame, loads: list[float], capacity: float) -> DataFrame:
-    """Lays small documents end to end and cuts the line where each shard is full."""
-    bucket = _spread(FILL_BUCKETS, "row").alias("bucket")
+    """Lays documents end to end, each ``unit`` in one piece, and cuts the line where each shard is full."""
+    bucket = _spread(FILL_BUCKETS, "unit").alias("bucket")
     sums = rows.groupBy(bucket).agg(F.sum("size").alias("size"))
     before = F.sum("size").over(Window.orderBy("bucket")) - F.col("size")
     offsets = sums.select("bucket", before.alias("before"))
-    inside = F.sum("size").over(Window.partitionBy("bucket").orderBy("row")) - F.col("size") / 2
+    inside = F.sum("size").over(Window.partitionBy("bucket").orderBy("unit", "row")) - F.col("size") / 2
     ends, end = [], 0.0
     for load in loads:
         end += max(0.0, capacity - load)
@@ -118,7 +141,7 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     ``rows`` has ``size`` (a long, not null) and ``link``: rows with the same link should share a
     shard, null links nothing. Shards end up with nearly the same total size. Every row is
     placed, equal rows each on their own; an empty table gives an empty result. The columns
-    ``row``, ``link_size``, ``shard`` and ``slot`` are the operator's own.
+    ``row``, ``link_size``, ``unit``, ``bucket``, ``shard`` and ``slot`` are the operator's own.
     """
     names = rows.columns
     rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "sizes")
@@ -128,13 +151,16 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     groups = saved(groups.where("n > 1").drop("n"), "links")
     start = rows.withColumn("shard", _spread(shards, "row"))
     linked = saved(start.join(groups, "link").select(*start.columns, "link_size"), "shard-labels")
-    linked = _propagate(linked, capacity, shards, rounds).drop("link_size")
+    quota = max(capacity, SLACK * sum(_sums(linked, shards)) / shards)
+    linked = _propagate(linked, quota, shards, rounds)
     single = start.join(groups.select("link"), "link", "left_anti")
     loads = [float(load) for load in _sums(linked, shards)]
     large = F.col("size") * LARGE > capacity
     dealt = _deal_large(single.where(large), loads, shards)
-    filled = _fill(single.where(~large), loads, capacity)
+    linked, spare = _give_up(linked, loads, capacity, shards)
     columns = [*names, "row", "shard"]
+    small = single.where(~large).withColumn("unit", F.col("row")).unionByName(spare.select(*columns, "unit"))
+    filled = _fill(small, loads, capacity)
     placed = saved(linked.select(columns).unionByName(dealt.select(columns)).unionByName(filled.select(columns)), "shards")
     return _number(placed).select(*names, "shard", "slot")
 

@@ -52,3 +52,7 @@ def test_meter_scan_reads_only_needed_columns_with_pushed_filters(spark, tiny):
     scan = next(line for line in plan.splitlines() if "meter_readings" in line)
     assert "meter_type" not in scan.split("ReadSchema")[-1]
     assert "IsNotNull(ts)" in scan
+
+
+def test_block_energy_shuffles_the_readings_once(spark, tiny):
+    assert _plan(metering.meter_block_energy(spark, tiny)).count("Exchange hashpartitioning") == 1

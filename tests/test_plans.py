@@ -56,3 +56,8 @@ def test_meter_scan_reads_only_needed_columns_with_pushed_filters(spark, tiny):
 
 def test_block_energy_shuffles_the_readings_once(spark, tiny):
     assert _plan(metering.meter_block_energy(spark, tiny)).count("Exchange hashpartitioning") == 1
+
+
+def test_outlier_search_builds_only_its_site(spark, tiny):
+    plan = _plan(learning.outlier_buildings(spark, tiny))
+    assert "InMemoryTableScan" not in plan and "LeftSemi" in plan

@@ -5,8 +5,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, duck
+from wattframe.config import LABEL, MODEL_CATEGORICAL_INPUTS, MODEL_NUMERIC_INPUTS
 from wattframe.operators import modeling as ML
-from wattframe.plans import reference_sql, training
+from wattframe.plans import learning, reference_sql, training
 from wattframe.sources.model_record import current_model
 
 
@@ -105,3 +106,11 @@ def test_serving_finds_the_model_that_training_chose(spark, tiny, monkeypatch):
     path = training.choose_model(spark, tiny)[3]
     monkeypatch.setattr(training, "choose_model", None)  # nothing may be fitted from here on
     assert training.model_in_use(spark, tiny) == path
+
+
+def test_wide_model_rows_are_spread_over_more_partitions(spark):
+    numbers = [F.lit(1.0).alias(c) for c in MODEL_NUMERIC_INPUTS]
+    rows = spark.range(400).select(*numbers, F.lit("a").alias("hour_block"), F.lit("b").alias("primary_use"), (F.col("id") % 89).cast("string").alias("site_id"))
+    # About 100 slots a row: nine numbers, two single values and 89 sites.
+    assert 7 <= ML.right_sized(rows, slots_per_partition=5_000).rdd.getNumPartitions() <= 9
+    assert ML.right_sized(rows.withColumn("site_id", F.lit("0")), slots_per_partition=5_000).rdd.getNumPartitions() == 1

@@ -114,3 +114,8 @@ def test_wide_model_rows_are_spread_over_more_partitions(spark):
     # About 100 slots a row: nine numbers, two single values and 89 sites.
     assert 7 <= ML.right_sized(rows, slots_per_partition=5_000).rdd.getNumPartitions() <= 9
     assert ML.right_sized(rows.withColumn("site_id", F.lit("0")), slots_per_partition=5_000).rdd.getNumPartitions() == 1
+
+
+def test_model_rows_hold_only_what_models_use(spark, tiny):
+    rows = training.model_rows(learning.exclude_outlier_buildings(spark, tiny))
+    assert set(rows.columns) == {*training.KEY, *MODEL_NUMERIC_INPUTS, *MODEL_CATEGORICAL_INPUTS, LABEL}

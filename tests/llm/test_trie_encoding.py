@@ -64,3 +64,21 @@ def test_report_digests(spark, library, tmp_path):
     for r in report.collect():
         ids = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r[1:] == (len(ids), hashlib.sha256(packed(ids)).hexdigest(), hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest())
+
+
+def test_common_characters_part_words_as_the_library_does():
+    encoder = T.Encoder(T.default_tokenizer())
+    common = [c for c in map(chr, range(0x10000)) if not 0xD800 <= ord(c) < 0xE000 and encoder.common.fullmatch(c)]
+    assert len(common) > 30000
+    for c in common:
+        text = f"{c}a{c}1{c}!{c} {c}  {c}\n{c}'s{c} \n"
+        assert encoder._words(text) == [word for word, _ in encoder.pre_tokenizer.pre_tokenize_str(text)], hex(ord(c))
+
+
+def test_words_outlive_their_trie(monkeypatch):
+    monkeypatch.setattr(T, "MAX_NODES", 3)
+    encoder = T.Encoder(T.default_tokenizer())
+    text = "Seen before, then again."
+    first = encoder([text])
+    assert len(encoder.trie.token) > 3
+    assert encoder([text]) == first and len(encoder.trie.token) == 1

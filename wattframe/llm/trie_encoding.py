@@ -29,7 +29,9 @@ from tokenizers import Tokenizer
 from wattframe.sources.tables import table_path
 
 # A task starts a new trie when its trie has this many nodes (about 150 bytes each).
-MAX_NODES = 400_000
+MAX_NODES = 200_000
+# It keeps the encodings of up to this many pieces of text (about 200 bytes each), also those of words from earlier tries.
+MAX_KNOWN = 250_000
 NEVER = float("inf")
 
 
@@ -125,9 +127,15 @@ class Trie:
         """
         codes, tokens, lengths, apart = self.vocabulary.codes, self.vocabulary.tokens, self.vocabulary.lengths, self.vocabulary.apart
         children, last, begins, found = self.children, self.token, self.begins, []
+        previous, path = "", [0]
         for word in words:
-            node, path = 0, [0]
-            for depth, letter in enumerate(map(ord, word), 1):
+            # The nodes of what a word shares with the one before it are still in the path. Only the first letters are compared.
+            shared = min(len(previous), 40)
+            while not word.startswith(previous[:shared]):
+                shared -= 1
+            del path[shared + 1 :]
+            node, previous = path[shared], word
+            for depth, letter in enumerate(map(ord, word[shared:]), shared + 1):
                 edge = node << 9 | letter
                 child = children.get(edge)
                 if child is None:
@@ -151,26 +159,40 @@ class Trie:
         return found
 
 
+# Characters of common scripts by their kind, as ranges. Unicode had them all long ago, so every tokenizer sees them alike.
+LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ʯЀ-ҁぁ-ゖァ-ヺ一-龥가-힣"
+DIGITS = "0-9²³¹¼½¾"
+MARKS = "!-/:-@\\[-`{-~¡-©«-±´¶-¸»¿×÷‐-‧‰-⁞、-〃〈-〠"
+BLANKS = " \t\n\r"
+
+
 class Encoder:
     """Encodes texts as the tokenizer of a file does, without special tokens of its own."""
 
     # A space before anything but white space always begins a new pre-token.
     parts = re.compile(r" (?=\S)")
+    # Texts of common characters alone, and the pre-tokens in them.
+    common = re.compile(f"[{LETTERS}{DIGITS}{MARKS}{BLANKS}]*")
+    pre_tokens = re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[{MARKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+")
 
     def __init__(self, path: str):
         self.vocabulary = Vocabulary(path)
         self.pre_tokenizer = Tokenizer.from_file(path).pre_tokenizer
-        self.blank = byte_letters()[ord(" ")]
+        self.letters = dict(enumerate(byte_letters()))
+        self.blank = self.letters[ord(" ")]
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(self.vocabulary.added, key=len, reverse=True))) + ")") if self.vocabulary.added else None
-        self._clear()
+        self.trie = Trie(self.vocabulary)
+        self._forget()
 
-    def _clear(self) -> None:
-        self.trie, self.known = Trie(self.vocabulary), {t: i.to_bytes(4, "little") for t, i in self.vocabulary.added.items()}
+    def _forget(self) -> None:
+        self.known = {t: i.to_bytes(4, "little") for t, i in self.vocabulary.added.items()}
 
     def _words(self, piece: str) -> list[str]:
         """The pre-tokens of a piece, in the letters of the vocabulary."""
         if piece.isascii() and piece[1:].isalpha() and piece[0] == " ":  # most pieces
             return [self.blank + piece[1:]]
+        if self.common.fullmatch(piece):
+            return [word.encode().decode("latin-1").translate(self.letters) for word in self.pre_tokens.findall(piece)]
         return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(piece)]
 
     def _pieces(self, text: str) -> list[str]:
@@ -179,6 +201,8 @@ class Encoder:
         for i, part in enumerate(self.special.split(text) if self.special else [text]):
             if i % 2:
                 pieces.append(part)
+            elif self.common.fullmatch(part):
+                pieces += self.pre_tokens.findall(part)
             elif part:
                 first, *rest = self.parts.split(part)
                 pieces += [first, *map(" ".__add__, rest)]
@@ -187,7 +211,9 @@ class Encoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         if len(self.trie.token) > MAX_NODES:
-            self._clear()
+            self.trie = Trie(self.vocabulary)
+        if len(self.known) > MAX_KNOWN:
+            self._forget()
         pieces = [self._pieces(text) for text in texts]
         fresh = {p: self._words(p) for p in set().union(*pieces) - self.known.keys()}
         words = sorted(set().union(*fresh.values()))
@@ -224,7 +250,7 @@ def _decoder(path: str) -> Decoder:
     return Decoder(path)
 
 
-def _texts_at_a_time(texts: pa.Array, size: int = 1 << 21) -> Iterator[list[str]]:
+def _texts_at_a_time(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[str]]:
     """The texts in lists of about ``size`` characters, or one longer text; null texts are empty."""
     some, n = [], 0
     for text in texts:
